@@ -29,7 +29,7 @@ def utc_hour(ts: Column) -> Column:
 
 def trimmed_or_null(text: Column) -> Column:
     """Text without surrounding white space; NULL when nothing is left."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.when(t != "", t)
 
 
@@ -54,7 +54,7 @@ def truncated_int(text: Column) -> Column:
 
 def is_true_text(text: Column) -> Column:
     """'true' ignoring case and surrounding blanks."""
-    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", "")) == "true"
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", "")) == "true"
 
 
 def decode_string_literal(text: Column) -> Column:

@@ -92,3 +92,25 @@ def review_row(obj):
         v = obj.get(key)
         out[col] = plain_int(v) if col in ("reviewNumHelpful", "reviewRating") else plain_text(v)
     return out
+
+
+def good_rows(folder):
+    """(shard, seq) -> (arrival_ts, review row) for good records."""
+    out = {}
+    for key, rec in distinct_records(folder).items():
+        reason, obj = classify(bytes(rec["value"]))
+        if reason is None:
+            out[key] = (rec["arrival_ts"], review_row(obj))
+    return out
+
+
+def current_reviews(folder):
+    best = {}
+    for (shard, seq), (ts, row) in good_rows(folder).items():
+        if row["id"] is None or row["reviewId"] is None:
+            continue
+        k = (row["id"], row["reviewId"])
+        order = (ts, shard, seq)
+        if k not in best or order > best[k][0]:
+            best[k] = (order, dict(row, arrival_ts=ts.replace(tzinfo=None)))
+    return {k: v[1] for k, v in best.items()}
