@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 _DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A decimal number as written in a CSV cell: optional sign, digits, optional fraction or exponent.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-JSON_STRING_PATTERN = r'^"(?:[^"\\]|\\.)*"$'
 
 
 def day_prefix(text: Column) -> Column:
@@ -57,10 +56,17 @@ def is_true_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", "")) == "true"
 
 
+def is_string_literal(text: Column) -> Column:
+    """True when the value is exactly one JSON string literal (quotes at both ends, nothing else)."""
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
+    return F.coalesce(quoted & single, F.lit(False))
+
+
 def decode_string_literal(text: Column) -> Column:
     """The string a value denotes when it is exactly one JSON string literal, else the value."""
     decoded = F.try_variant_get(F.try_parse_json(text), "$", "string")
-    return F.when(text.rlike(JSON_STRING_PATTERN) & decoded.isNotNull(), decoded).otherwise(text)
+    return F.when(is_string_literal(text) & decoded.isNotNull(), decoded).otherwise(text)
 
 
 def unquote_literal(text: Column) -> Column:
