@@ -17,10 +17,25 @@ from revue.sources.stream import distinct_records
 ORDER_COLUMNS = ["arrival_ts", "shard", "seq"]
 
 
+def materialize(df: DataFrame, name: str, expr: F.Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    Filters over an expensive projected column are otherwise pushed below
+    the projection with the expression copied into them, so a JSON parse
+    would run once per reference.  A one-element ``inline`` generator is a
+    boundary the optimizer does not push filters or projections through.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Envelopes plus ``text``, ``doc`` (map<string, variant>), ``reason`` and ``good``."""
-    text = R.decode_utf8(F.col("value"))
-    parsed = records.withColumn("text", text).withColumn("doc", R.parse_document(F.col("text")))
+    """Envelopes plus ``text``, ``doc`` (map<string, variant>), ``reason`` and ``good``.
+
+    The text is decoded and the JSON parsed exactly once per record; the
+    reason and every later projection read the parsed map.
+    """
+    decoded = materialize(records, "text", R.decode_utf8(F.col("value")))
+    parsed = materialize(decoded, "doc", R.parse_document(F.col("text")))
     return parsed.withColumn(
         "reason", R.bad_reason(F.col("value"), F.col("text"), F.col("doc"))
     ).withColumn("good", F.col("reason").isNull())

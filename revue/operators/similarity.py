@@ -15,10 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revue.session import ensure_checkpoint_dir
 
-def shingle_hashes(text: F.Column, width: int = 3) -> F.Column:
-    """Distinct 64-bit hashes of the text's lower-cased word ``width``-shingles."""
-    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+
+def words_of(text: F.Column) -> F.Column:
+    """Lower-cased words of a text, split at white space."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+
+
+def shingle_hashes(words: F.Column, width: int = 3) -> F.Column:
+    """Distinct 64-bit hashes of the ``width``-shingles of a word array column.
+
+    ``words`` must be a column reference, not an expression: a lambda
+    re-evaluates any expression it captures once per element.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - width)
     return F.array_distinct(
         F.transform(starts, lambda i: F.xxhash64(F.concat_ws(" ", F.slice(words, i + 1, width))))
@@ -32,22 +42,27 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     ``docs`` has ``id, reviewId, reviewText``; texts under ``min_words``
     words are left out.  Pairs are ordered so (id_a, review_a) comes first.
     """
-    words = F.size(F.filter(F.split(F.lower(F.col("reviewText")), r"(?U)\s+"), lambda w: w != ""))
     members = (
         docs.filter(F.col("reviewText").isNotNull())
-        .filter(words >= min_words)
-        .select("id", "reviewId", F.array_sort(shingle_hashes(F.col("reviewText"))).alias("sh"))
+        .select("id", "reviewId", words_of(F.col("reviewText")).alias("words"))
+        .filter(F.size("words") >= min_words)
+        .select("id", "reviewId", F.array_sort(shingle_hashes(F.col("words"))).alias("sh"))
         .withColumn("set_id", F.xxhash64("sh"))
     )
-    sets = members.groupBy("set_id", "sh").agg(F.count(F.lit(1)).alias("n"))
-    sig = F.array(*[F.array_min(F.transform("sh", lambda h, j=j: F.xxhash64(h, F.lit(j)))) for j in range(bands * rows)])
-    signed = sets.select("set_id", "sh", sig.alias("sig"))
-    keys = signed.select(
-        "set_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
+    # Several branches read the shingle sets; a reliable checkpoint computes them
+    # once and cuts the lineage back to the text.
+    ensure_checkpoint_dir(docs.sparkSession)
+    members = members.checkpoint()
+    sets = members.groupBy("set_id", "sh").agg(F.count(F.lit(1)).alias("n")).select("set_id", "sh")
+    # Min-hash j of a set is the least xxhash64(shingle, j) over its shingles: one
+    # aggregation over (set, shingle) rows computes all of them in generated code.
+    shingles = sets.select("set_id", F.explode("sh").alias("h"))
+    mins = shingles.groupBy("set_id").agg(
+        *[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(bands * rows)]
     )
+    buckets = [F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]) for b in range(bands)]
+    keys = mins.select("set_id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    signed = sets
     a = keys.select(F.col("set_id").alias("a"), "band", "bucket")
     b = keys.select(F.col("set_id").alias("b"), "band", "bucket")
     candidates = a.join(b, ["band", "bucket"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
