@@ -114,3 +114,34 @@ def current_reviews(folder):
         if k not in best or order > best[k][0]:
             best[k] = (order, dict(row, arrival_ts=ts.replace(tzinfo=None)))
     return {k: v[1] for k, v in best.items()}
+
+
+def utc(ts):
+    import datetime as dt
+
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def parsed_records(folder):
+    """(shard, seq) -> dict(rec fields, reason, obj) for distinct records."""
+    out = {}
+    for key, rec in distinct_records(folder).items():
+        reason, obj = classify(bytes(rec["value"]))
+        out[key] = dict(rec, arrival_ts=utc(rec["arrival_ts"]), reason=reason, obj=obj)
+    return out
+
+
+def day_of(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]):
+        return None
+    try:
+        return dt.date.fromisoformat(text[:10])
+    except ValueError:
+        return None
+
+
+def doc_payload(obj):
+    return {k: v for k, v in obj.items() if k not in ("id", "reviews.id")}
