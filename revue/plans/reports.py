@@ -24,30 +24,40 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return current_of(read_table(spark, folder, "stream_records"))
 
 
-def _most_frequent(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Per key, the most frequent non-null value, ties to the smallest by code point."""
-    counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).count()
-    return counts.groupBy(key).agg(
-        F.min_by(value, F.struct((-F.col("count")).alias("n"), F.col(value).alias("v"))).alias(alias)
-    )
-
-
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product: current reviews, rated reviews, mean rating, recommend share, helpful votes."""
+    """Per product: current reviews, rated reviews, mean rating, recommend share, helpful votes.
+
+    One pass: partial sums per (product, name), then per product the sums
+    are added up and the most frequent non-null name (ties to the smallest)
+    is picked from the same rows, so the reviews are read once.
+    """
     cur = current_reviews(spark, folder)
-    answered = F.count("reviewDoRecommend")
-    stats = cur.groupBy("id").agg(
-        F.count(F.lit(1)).alias("reviews"),
+    per_name = cur.groupBy("id", "name").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count("reviewRating").alias("rated"),
-        F.avg("reviewRating").alias("avg_rating"),
-        F.when(answered > 0, F.count_if(is_true_text(F.col("reviewDoRecommend"))) / answered).alias(
-            "recommend_share"
-        ),
-        F.coalesce(F.sum("reviewNumHelpful"), F.lit(0)).cast("bigint").alias("helpful_votes"),
+        F.sum("reviewRating").alias("rating_sum"),
+        F.count("reviewDoRecommend").alias("answered"),
+        F.count_if(is_true_text(F.col("reviewDoRecommend"))).alias("yes"),
+        F.sum("reviewNumHelpful").alias("helpful"),
+    )
+    named = F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("name").alias("v")))
+    stats = per_name.groupBy("id").agg(
+        F.sum("n").alias("reviews"),
+        F.sum("rated").alias("rated"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("answered").alias("answered"),
+        F.sum("yes").alias("yes"),
+        F.sum("helpful").alias("helpful"),
+        F.min(named).alias("top"),
     )
-    names = _most_frequent(cur, "id", "name", "name")
-    return stats.join(names, "id", "left").select(
-        "id", "name", "reviews", "rated", "avg_rating", "recommend_share", "helpful_votes"
+    return stats.select(
+        "id",
+        F.col("top.v").alias("name"),
+        F.col("reviews").cast("bigint").alias("reviews"),
+        F.col("rated").cast("bigint").alias("rated"),
+        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
+        F.when(F.col("answered") > 0, F.col("yes") / F.col("answered")).alias("recommend_share"),
+        F.coalesce(F.col("helpful"), F.lit(0)).cast("bigint").alias("helpful_votes"),
     )
 
 

@@ -70,5 +70,11 @@ def union_streams(frames: list[DataFrame]) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each (shard, seq) once.  Copies are whole-row equal, so any one is kept."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each (shard, seq) once.
+
+    A redelivered copy repeats the whole envelope, so removing whole-row
+    duplicates keeps each record once; grouping on every column lets Spark
+    use a hash aggregate (a binary payload cannot sit in a hash-aggregate
+    buffer, so keeping "any" payload per key would force a sort).
+    """
+    return records.distinct()
