@@ -8,6 +8,7 @@ import math
 import pytest
 
 from revue.plans import stream_health as H
+from revue.plans import stream_jobs as S
 from revue.plans import wide as W
 from tests import plain
 
@@ -144,9 +145,10 @@ def test_hourly_arrivals(spark, folder, recs):
                 w[3].add(pid)
         else:
             w[2] += 1
-    got = {(r.window_start, r.shard): (r.records, r.good, r.bad, r.products)
-           for r in H.hourly_arrivals_per_shard(spark, folder).collect()}
-    assert got == {k: (a, b, c, len(d)) for k, (a, b, c, d) in want.items()}
+    expected = {k: (a, b, c, len(d)) for k, (a, b, c, d) in want.items()}
+    for job in (H.hourly_arrivals_per_shard, S.hourly_arrivals_per_shard):
+        got = {(r.window_start, r.shard): (r.records, r.good, r.bad, r.products) for r in job(spark, folder).collect()}
+        assert got == expected
 
 
 def _docs_in_order(recs):
