@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from revue.plans.reports import current_reviews
 
 # Hashed vocabulary size of the word-presence features.
 FEATURES = 1 << 16
-# L2 penalty of the logistic models.
-REG_PARAM = 0.02
+# L2 penalty of the logistic models; the text signal is sparse, so a strong penalty generalizes best.
+REG_PARAM = 0.3
 
 
 def _text(*cols: str) -> F.Column:
@@ -37,25 +37,34 @@ def held_out(review_id: F.Column) -> F.Column:
     return F.coalesce(review_id.endswith("0"), F.lit(False))
 
 
-def _features() -> list:
-    return [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
-    ]
+def _features(extra: str | None = None) -> list:
+    """Tokenize ``text`` and hash word presence; ``extra`` names an array column of whole tokens to add."""
+    words = "words"
+    stages = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)]
+    if extra:
+        stages.append(SQLTransformer(statement=f"SELECT *, concat(words, {extra}) AS all_words FROM __THIS__"))
+        words = "all_words"
+    stages.append(HashingTF(inputCol=words, outputCol="features", numFeatures=FEATURES, binary=True))
+    return stages
 
 
 def recommend_examples(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_reviews(spark, folder)
     answer = F.lower(F.regexp_replace(F.col("reviewDoRecommend"), r"(?U)^\s+|\s+$", ""))
     label = F.when(answer == "true", 1.0).when(answer == "false", 0.0)
-    return cur.select("id", "reviewId", _text("reviewText", "reviewTitle", "name").alias("text"), label.alias("label"))
+    # The product name is one whole token as well as words, so the model can learn a per-product prior.
+    name_token = F.array(F.concat(F.lit("name:"), F.coalesce(F.col("name"), F.lit(""))))
+    return cur.select(
+        "id", "reviewId", _text("reviewText", "reviewTitle", "name").alias("text"),
+        name_token.alias("name_token"), label.alias("label"),
+    )
 
 
 def recommend_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each current review recommends the product, from its text, title and product name."""
     rows = recommend_examples(spark, folder)
     train = rows.filter(F.col("label").isNotNull() & ~held_out(F.col("reviewId")))
-    model = Pipeline(stages=_features() + [LogisticRegression(maxIter=60, regParam=REG_PARAM)]).fit(train)
+    model = Pipeline(stages=_features("name_token") + [LogisticRegression(maxIter=60, regParam=REG_PARAM)]).fit(train)
     scored = model.transform(rows)
     p = vector_to_array("probability")[1]
     return scored.select("id", "reviewId", p.alias("probability"), (p >= 0.5).cast("int").alias("predicted"))
