@@ -3,7 +3,7 @@
 Every source is adapted to the envelope ``seq, shard, partition_key,
 arrival_ts, value``.  ``(shard, seq)`` names one record; a redelivered
 copy repeats the whole row.  Offline, the stream is a folder of Parquet
-envelope files; a Kafka or Kinesis connector is plugged in through
+envelope files; a Kafka or other connector is plugged in through
 :func:`connector_stream`, projected to the same envelope.
 """
 
