@@ -1,0 +1,34 @@
+"""Parsing zipped CSV archives inside a task (used by ``read_zipped_csv``)."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+
+def zipped_schema(columns: list[str]) -> T.StructType:
+    fields = [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
+              T.StructField("line_no", T.LongType())]
+    return T.StructType(fields + [T.StructField(c, T.StringType()) for c in columns])
+
+
+def archive_rows(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """One output frame per CSV member: cells as text, empty cells as NULL."""
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for member in archive.namelist():
+                    if not member.endswith(".csv"):
+                        continue
+                    with archive.open(member) as handle:
+                        frame = pd.read_csv(handle, dtype=str, keep_default_na=False, na_values=[""])
+                    frame = frame.reindex(columns=columns)
+                    frame = frame.astype(object).where(frame.notna(), None)
+                    frame.insert(0, "line_no", range(1, len(frame) + 1))
+                    frame.insert(0, "member", member)
+                    frame.insert(0, "archive", path)
+                    yield frame

@@ -119,3 +119,45 @@ def test_csv_header_checks(spark):
     write(clash, "c.csv", "a.b,a_b\n1,2\n")
     with pytest.raises(ValueError):
         normalize_column_names(read_csv(spark, clash))
+
+
+def test_zipped_csv_and_folder_load(spark):
+    import zipfile
+
+    from revue.plans.backfill import load_csv_folder
+    from revue.sinks.relational import RelationalTable
+    from revue.sources.csv_files import read_zipped_csv
+
+    root = run_folder(spark, "zip-fixture")
+    os.makedirs(os.path.join(root, "zips"))
+    with zipfile.ZipFile(os.path.join(root, "zips", "reviews.zip"), "w") as z:
+        z.writestr("reviews.csv", CSV)
+    header = CSV.splitlines()[0].split(",")
+    rows = read_zipped_csv(spark, os.path.join(root, "zips"), header).orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [1, 2]
+    assert rows[1]["reviews.text"] == "Line one\nline two" and rows[1]["reviews.doRecommend"] is None
+    write(os.path.join(root, "landing"), "a.csv", CSV)
+    table = RelationalTable(spark, os.path.join(root, "relational"))
+    assert load_csv_folder(spark, os.path.join(root, "landing"), table, "run-1") == 2
+    assert table.rows().count() == 2
+
+
+def test_streamed_csv_reads_each_file_once(spark):
+    from revue.sources.csv_files import stream_csv
+
+    root = run_folder(spark, "csv-stream")
+    landing = os.path.join(root, "landing")
+    write(landing, "a.csv", CSV)
+    header = CSV.splitlines()[0].split(",")
+
+    def run():
+        out = os.path.join(root, "out")
+        q = (stream_csv(spark, landing, header).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.read.parquet(out).count()
+
+    assert run() == 2
+    assert run() == 2
+    write(landing, "b.csv", CSV)
+    assert run() == 4
