@@ -67,3 +67,18 @@ def new_product_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return fresh.groupBy("id").agg(first.alias("f"), F.count(F.lit(1)).alias("records")).select(
         "id", "f.shard", "f.seq", "f.arrival_ts", "f.name", "records"
     )
+
+
+# Reference SQL (DuckDB) for wide_items_explode over the wide_items table.
+WIDE_ITEMS_EXPLODE_SQL = """
+WITH cells AS (
+  SELECT id, batch_id, unnest(reviews) AS c, unnest(generate_series(1, len(reviews))) AS pos FROM wide_items),
+decoded AS (
+  SELECT id, batch_id, pos, c.review_json AS review_json,
+         CASE WHEN len(c.review_id) >= 2 AND starts_with(c.review_id, '"') AND suffix(c.review_id, '"')
+                   AND json_valid(c.review_id)
+              THEN json_extract_string(c.review_id::JSON, '$') ELSE c.review_id END AS review_id
+  FROM cells)
+SELECT id, review_id, arg_max(review_json, pos) AS review_json, arg_max(batch_id, pos) AS batch_id
+FROM decoded GROUP BY id, review_id
+"""
