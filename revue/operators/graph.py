@@ -29,16 +29,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", v
         via_min = links.join(labels, node).groupBy(via).agg(F.min("component").alias("c"))
         node_min = links.join(via_min, via).groupBy(node).agg(F.min("c").alias("c"))
         step = labels.join(node_min, node, "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("c"), F.col("component"))).alias("component")
+            node,
+            F.col("component").alias("old"),
+            F.least(F.col("component"), F.coalesce(F.col("c"), F.col("component"))).alias("new"),
         )
-        parents = step.select(F.col(node).alias("component"), F.col("component").alias("jump"))
-        jumped = step.join(parents, "component", "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("jump"), F.col("component"))).alias("component")
+        parents = step.select(F.col(node).alias("new"), F.col("new").alias("jump"))
+        final = F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new")))
+        jumped = step.join(parents, "new", "left").select(
+            node, final.alias("component"), (final < F.col("old")).alias("changed")
         ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), node).filter(
-            F.col("n.component") != F.col("o.component")
-        ).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select(node, "component")
+        if jumped.filter(F.col("changed")).isEmpty():
             break
     return labels
