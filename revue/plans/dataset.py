@@ -69,6 +69,19 @@ def prepare_sample(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> Da
     return prepare_dataset(spark, folder).orderBy("row_no").limit(n)
 
 
+def write_prepared(spark: SparkSession, folder: str, out: str, n: int = SAMPLE_SIZE) -> tuple[str, str]:
+    """Write the numbered dataset and its first ``n`` rows as CSV files with a dotted header.
+
+    Returns the folders of the full set and of the sample.
+    """
+    numbered = prepare_dataset(spark, folder)
+    full, sample = os.path.join(out, "full"), os.path.join(out, "sample")
+    for frame, path in ((numbered, full), (numbered.orderBy("row_no").limit(n), sample)):
+        export = frame.orderBy("row_no").drop("row_no")
+        write_csv(export.toDF(*[export_key(c) for c in export.columns]), path)
+    return full, sample
+
+
 def record_value(df: DataFrame) -> F.Column:
     """Each row as one flat JSON object keyed by the producer's dotted names, NULL as null."""
     fields = []

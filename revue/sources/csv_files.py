@@ -34,6 +34,11 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def hadoop_path(path: str) -> str:
+    """Object-store paths in the scheme Spark's Hadoop connector reads (``s3://`` becomes ``s3a://``)."""
+    return "s3a://" + path[len("s3://"):] if path.startswith("s3://") else path
+
+
 def read_csv(spark: SparkSession, path: str, only_csv: bool = True, multi_line: bool = True) -> DataFrame:
     """Every ``.csv`` file of a folder (or one file) sharing one header, all columns text.
 
@@ -41,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, only_csv: bool = True, multi_line:
     each file's header against the first one, so files that order their
     columns differently fail loudly instead of binding by position.
     """
+    path = hadoop_path(path)
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if only_csv:
         reader = reader.option("pathGlobFilter", "*.csv")
