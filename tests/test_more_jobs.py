@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from revue.plans import analytics as A
 from revue.plans import backfill as B
 from revue.plans import records as RC
 from revue.plans import relational as REL
@@ -140,3 +141,79 @@ def test_fan_out_agrees(spark, sf):
         assert json.loads(r.reviewJson) == json.loads(docs[k].reviewJson)
         assert (r.reviewRating, r.reviewText, r.reviewUsername) == (
             rows[k].reviewRating, rows[k].reviewText, rows[k].reviewUsername)
+
+
+def test_recommend_rate_by_month(spark, sf):
+    acc = collections.defaultdict(lambda: [0, 0])
+    for r in plain.current_reviews(sf).values():
+        day = plain.day_of(r["reviewDate"])
+        if r["reviewDoRecommend"] is None or day is None:
+            continue
+        month = day.replace(day=1)
+        brand = (r["brand"] or "").strip() or None
+        yes = r["reviewDoRecommend"].strip().lower() == "true"
+        for key in ((month, brand), (month, "*")):
+            acc[key][0] += 1
+            acc[key][1] += yes
+    got = {(r.month, r.brand): (r.answered, r.recommend, r.share) for r in P.recommend_rate_by_month(spark, sf).collect()}
+    assert got == {k: (a, y, y / a) for k, (a, y) in acc.items()}
+
+
+def test_rating_drop_alert(spark, sf):
+    days = collections.defaultdict(list)
+    for r in plain.parsed_records(sf).values():
+        if r["reason"] is None:
+            row = plain.review_row(r["obj"])
+            if row["id"] is not None and row["reviewRating"] is not None:
+                days[(r["arrival_ts"].date(), row["id"])].append(row["reviewRating"])
+    want = {k: (len(v), sum(v) / len(v), sum(x in (1, 2) for x in v))
+            for k, v in days.items() if len(v) >= 5 and sum(v) / len(v) < 3.0}
+    got = {(r.arrival_day, r.id): (r.records, r.avg_rating, r.low) for r in A.rating_drop_alert(spark, sf).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) and got[k][2] == want[k][2]
+
+
+def test_prepared_backfill_values(spark, sf):
+    from revue.plans import dataset as D
+
+    counters = collections.Counter()
+    want = collections.Counter()
+    for r in sorted(plain.table(sf, "review_dump"), key=lambda r: r["row_no"]):
+        counters[r["id"]] += 1
+        want[(r["id"], str(counters[r["id"]]), r["name"], r["brand"], r["reviews_date"], r["reviews_doRecommend"],
+              to_int(r["reviews_numHelpful"]), to_int(r["reviews_rating"]), r["reviews_text"], r["reviews_title"],
+              r["reviews_username"])] += 1
+    got = collections.Counter(tuple(r) for r in D.prepared_backfill(spark, sf).collect())
+    assert got == want
+
+
+def test_relational_upsert_rows(spark, sf):
+    def unq(v):
+        if v is None or v == "null":
+            return None
+        if len(v) >= 2 and v.startswith('"') and v.endswith('"'):
+            try:
+                d = json.loads(v)
+                if isinstance(d, str):
+                    return d
+            except ValueError:
+                pass
+        return v
+
+    def key_order(row):
+        return tuple((0,) if v is None else (1, v) for v in row)
+
+    old = {}
+    for r in plain.table(sf, "review_rows"):
+        row = tuple(r[c] if c in ("reviewNumHelpful", "reviewRating") else unq(r[c]) for c in REVIEW_COLUMNS)
+        if row[0] is None or row[1] is None:
+            continue
+        k = row[:2]
+        if k not in old or key_order(row) > key_order(old[k]):
+            old[k] = row
+    want = {k: (v, "table") for k, v in old.items()}
+    for k, r in plain.current_reviews(sf).items():
+        want[k] = (tuple(r[c] for c in REVIEW_COLUMNS), "stream")
+    got = {(r.id, r.reviewId): (tuple(r[c] for c in REVIEW_COLUMNS), r.source) for r in REL.relational_upsert(spark, sf).collect()}
+    assert got == want
