@@ -23,6 +23,10 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Read in place of a quoted empty cell (""), then turned back into the empty string, so that only
+# an unquoted empty cell reads as NULL.
+EMPTY_MARK = "\u0001empty\u0001"
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -52,7 +56,10 @@ def read_csv(spark: SparkSession, path: str, only_csv: bool = True, multi_line:
         reader = reader.option("pathGlobFilter", "*.csv")
     first = reader.csv(path)
     schema = ", ".join(f"`{c}` STRING" for c in first.columns)
-    return reader.schema(schema).csv(path)
+    cells = reader.option("emptyValue", EMPTY_MARK).schema(schema).csv(path)
+    return cells.select(
+        *[F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in first.columns]
+    )
 
 
 def read_csv_groups(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -135,5 +142,10 @@ def stream_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     (``trigger(availableNow=True)``) picks up only files that landed since.
     """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").schema(schema)
-    return reader.csv(path).withColumn("file_path", F.col("_metadata.file_path"))
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").option(
+        "emptyValue", EMPTY_MARK).schema(schema)
+    cells = reader.csv(hadoop_path(path)).withColumn("file_path", F.col("_metadata.file_path"))
+    return cells.select(
+        *[F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns],
+        "file_path",
+    )
