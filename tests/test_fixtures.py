@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from revue.operators.backfill import cast_review_row, normalize_column_names, select_review_columns
 from revue.operators.records import parse_records, to_review_docs, to_review_rows

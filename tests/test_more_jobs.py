@@ -6,7 +6,6 @@ import json
 import math
 import re
 
-import pytest
 
 from revue.plans import analytics as A
 from revue.plans import backfill as B

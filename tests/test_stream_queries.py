@@ -3,7 +3,6 @@
 import collections
 import datetime as dt
 import json
-import math
 
 import pytest
 
