@@ -160,3 +160,25 @@ def test_streamed_csv_reads_each_file_once(spark):
     assert run() == 2
     write(landing, "b.csv", CSV)
     assert run() == 4
+
+
+def test_jdbc_append_skips_empty_frames(spark):
+    from revue.sinks.relational import jdbc_append
+    from revue.schema import REVIEW_SCHEMA
+
+    empty = spark.createDataFrame([], REVIEW_SCHEMA)
+    # The URL names no reachable database: an empty frame must not open a connection.
+    assert jdbc_append(empty, "jdbc:unreachable://nowhere/db", "reviews", {}) is False
+
+
+def test_column_types_inferred_from_all_cells(spark):
+    from revue.sources.csv_files import infer_column_types
+
+    cells = spark.createDataFrame(
+        [("1", "4.0", "TRUE", "2020-03-04T00:00:00.000Z", "x"), ("22", "5", "false", None, "7"), (None, None, None, "2021-01-01", None)],
+        "n string, r string, b string, d string, t string",
+    )
+    typed = infer_column_types(cells, keep_text=("d",))
+    assert dict(typed.dtypes) == {"n": "bigint", "r": "double", "b": "boolean", "d": "string", "t": "string"}
+    assert [tuple(r) for r in typed.orderBy("n").collect()][1:] == [
+        (1, 4.0, True, "2020-03-04T00:00:00.000Z", "x"), (22, 5.0, False, None, "7")]
