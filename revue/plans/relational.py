@@ -97,3 +97,15 @@ def batch_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         F.when(in_both, F.col("reviewRating").eqNullSafe(F.col("b_rating"))).alias("same_rating"),
         F.when(in_both, F.col("reviewText").eqNullSafe(F.col("b_text"))).alias("same_text"),
     )
+
+
+def _unquote_sql(col: str) -> str:
+    return (f"CASE WHEN {col} = 'null' THEN NULL "
+            f"WHEN len({col}) >= 2 AND starts_with({col}, '\"') AND suffix({col}, '\"') AND json_valid({col}) "
+            f"THEN json_extract_string({col}::JSON, '$') ELSE {col} END AS {col}")
+
+
+# Reference SQL (DuckDB) for review_table_cleanup over the review_rows table.
+REVIEW_TABLE_CLEANUP_SQL = "SELECT DISTINCT " + ", ".join(
+    c if c in INT_COLUMNS else _unquote_sql(c) for c in REVIEW_COLUMNS
+) + " FROM review_rows"
