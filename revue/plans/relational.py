@@ -109,3 +109,8 @@ def _unquote_sql(col: str) -> str:
 REVIEW_TABLE_CLEANUP_SQL = "SELECT DISTINCT " + ", ".join(
     c if c in INT_COLUMNS else _unquote_sql(c) for c in REVIEW_COLUMNS
 ) + " FROM review_rows"
+
+# Reference SQL (DuckDB) for row_to_json over the review_rows table.
+ROW_TO_JSON_SQL = "SELECT id, reviewId, json_object(" + ", ".join(
+    f"'{c}', {c}" for c in REVIEW_COLUMNS
+) + ")::VARCHAR AS json FROM review_rows"
