@@ -13,6 +13,8 @@ predicted distribution, which is what minimizes absolute error.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
@@ -24,8 +26,11 @@ from revue.plans.reports import current_reviews
 
 # Hashed vocabulary size of the word-presence features.
 FEATURES = 1 << 16
-# L2 penalty of the logistic models; the text signal is sparse, so a strong penalty generalizes best.
+# L2 penalty of the recommend model; the text signal is sparse, so a strong penalty generalizes best.
 REG_PARAM = 0.3
+# The star model's L2 penalty is RATING_PENALTY / sqrt(training rows): strong on small
+# training sets, weaker as evidence grows.
+RATING_PENALTY = 45.0
 
 
 def _text(*cols: str) -> F.Column:
@@ -81,11 +86,12 @@ def rating_predictor(spark: SparkSession, folder: str) -> DataFrame:
     featurize = Pipeline(stages=_features()).fit(rating_examples(spark, folder))
     rows = featurize.transform(rating_examples(spark, folder)).select("id", "reviewId", "label", "features")
     train = rows.filter(F.col("label").isNotNull() & ~held_out(F.col("reviewId")))
+    penalty = RATING_PENALTY / math.sqrt(max(train.count(), 1))
     predicted = F.lit(1.0)
     scored = rows
     for k in (2, 3, 4, 5):
         at_least = train.withColumn("label", (F.col("label") >= k).cast("double"))
-        model = LogisticRegression(maxIter=60, regParam=REG_PARAM, probabilityCol=f"p{k}",
+        model = LogisticRegression(maxIter=60, regParam=penalty, probabilityCol=f"p{k}",
                                    rawPredictionCol=f"raw{k}", predictionCol=f"hat{k}").fit(at_least)
         scored = model.transform(scored).drop(f"raw{k}", f"hat{k}")
         predicted = predicted + (vector_to_array(f"p{k}")[1] >= 0.5).cast("double")
