@@ -1,14 +1,13 @@
 """Connected components of a bipartite graph (nodes linked through shared ``via`` values).
 
-Min-label propagation: every node starts labelled with its own id; each
-round gives every ``via`` value the smallest label of its nodes and every
-node the smallest label of its ``via`` values, then jumps each label to
-its own label's label (pointer jumping), which roughly halves path
-lengths each round.  Rounds are joins and aggregations that combine
-map-side, so a ``via`` value shared by a large share of the nodes is one
-partial minimum per task.  Each round's labels are checkpointed to the
-shared checkpoint folder to cut lineage; the loop stops when no label
-changes (a count, the only action per round).
+Every node starts labelled with its own id.  In each round a ``via`` value
+takes the smallest label of its nodes, every label takes the smallest one
+that any of its nodes meets there, and then jumps to what that label took.
+Whole groups merge at once, so the rounds grow with the logarithm of the
+longest chain.  A round is joins and aggregations that combine map-side: a
+``via`` value shared by a large share of the nodes is one partial minimum per
+task.  Labels are checkpointed to the shared folder each round to cut
+lineage, and the loop ends when no label meets a smaller one.
 """
 
 from __future__ import annotations
@@ -19,26 +18,20 @@ from pyspark.sql import functions as F
 from revue.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", via: str = "via",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", via: str = "via") -> DataFrame:
     """``node, component``: component is the smallest node id of the node's connected component."""
     ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, via).distinct().checkpoint()
     labels = nodes.select(node).distinct().select(node, F.col(node).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        via_min = links.join(labels, node).groupBy(via).agg(F.min("component").alias("c"))
-        node_min = links.join(via_min, via).groupBy(node).agg(F.min("c").alias("c"))
-        step = labels.join(node_min, node, "left").select(
-            node,
-            F.col("component").alias("old"),
-            F.least(F.col("component"), F.coalesce(F.col("c"), F.col("component"))).alias("new"),
-        )
-        parents = step.select(F.col(node).alias("new"), F.col("new").alias("jump"))
-        final = F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new")))
-        jumped = step.join(parents, "new", "left").select(
-            node, final.alias("component"), (final < F.col("old")).alias("changed")
+    while True:
+        met = links.join(labels, node)
+        via_min = met.groupBy(via).agg(F.min("component").alias("least"))
+        took = met.join(via_min, via).groupBy("component").agg(F.min("least").alias("least"))
+        took = took.where(F.col("least") < F.col("component")).checkpoint()
+        if took.isEmpty():
+            return labels
+        further = took.select(F.col("component").alias("least"), F.col("least").alias("jump"))
+        took = took.join(further, "least", "left").select("component", F.coalesce("jump", "least").alias("least"))
+        labels = labels.join(took, "component", "left").select(
+            node, F.coalesce("least", "component").alias("component")
         ).checkpoint()
-        labels = jumped.select(node, "component")
-        if jumped.filter(F.col("changed")).isEmpty():
-            break
-    return labels
