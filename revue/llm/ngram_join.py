@@ -39,7 +39,13 @@ COMMON_LEAST = 50
 #: Shingles that one task compares at a time.
 REGION_SHINGLES = 4_000_000
 
-_NODE = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64())])
+#: Classes that shingles are counted in, and the largest set for which a class fits one byte.
+CLASSES = 512
+COUNTED_SHINGLES = 50_000
+#: Members up to which a region is thinned out by those counts before texts are fetched.
+THINNED_MEMBERS = 5_000
+
+_NODE = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("classes", pa.binary())])
 _COMMON = pa.schema([("shingle", pa.int64()), ("documents", pa.int64()), ("cell", pa.int64())])
 _PIVOT = pa.schema([("pivot", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("common", pa.bool_())])
 _MEMBER = pa.schema([("region", pa.int64()), ("node", pa.int64())])
@@ -73,11 +79,14 @@ def _prefix(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes = [], []
+        sizes, nodes, classes = [], [], []
         for s in shingle_sets(batch.column(1), WORDS):
             sizes.append(len(s))
             nodes.append(_node(s) if len(s) else None)
-        yield _batch(_NODE, batch.column(0), sizes, nodes)
+            few = len(s) <= COUNTED_SHINGLES
+            counts = np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) if few else None
+            classes.append(counts.astype(np.uint8).tobytes() if few and counts.max() < 256 else None)
+        yield _batch(_NODE, batch.column(0), sizes, nodes, classes)
 
 
 def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -205,33 +214,70 @@ def join_region(nodes: np.ndarray, sets: list[np.ndarray], joined: np.ndarray) -
         yield from ((least, m) for m in members if m != least)
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Rows of each group, from rows sorted by its keys."""
+    rest = None
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        rest = new if rest is None else pa.concat_tables([rest, new])
+        key = np.stack([rest[k].to_numpy() for k in keys])
+        edges = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        for a, b in zip(np.concatenate(([0], edges)), edges):
+            yield rest.slice(a, b - a)
+        rest = rest.slice(edges[-1]) if len(edges) else rest
+    if rest is not None and len(rest):
+        yield rest
+
+
 def _join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (region, part): the links inside each part."""
-
-    def links(rows: pa.Table):
+    for rows in _groups(batches, ("region", "part")):
         rows = rows.combine_chunks()
         nodes, at = np.unique(rows["node"].to_numpy(), return_index=True)
         if len(nodes) > 1:
             rows = rows.take(at)
-            yield from join_region(nodes, list(shingle_sets(rows["text"], WORDS)), rows["joined"].to_numpy())
+            sets = list(shingle_sets(rows["text"], WORDS))
+            if found := list(join_region(nodes, sets, rows["joined"].to_numpy())):
+                yield _batch(_LINK, *zip(*found))
 
-    rest, found = None, []
-    for batch in batches:
-        rest = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-        key = np.stack([rest["region"].to_numpy(), rest["part"].to_numpy()])
-        edges = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
-        for a, b in zip(np.concatenate(([0], edges)), edges):
-            found += links(rest.slice(a, b - a))
-        rest = rest.slice(edges[-1]) if len(edges) else rest
-        if found:
-            yield _batch(_LINK, *zip(*found))
-            found = []
-    if rest is not None and (found := list(links(rest))):
-        yield _batch(_LINK, *zip(*found))
+
+def can_match(sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Which sets of a region have another one that they may be similar to.
+
+    ``sizes`` ascend.  Two sets share at most the sum, over all classes, of
+    the smaller count: their distance to fixed pivot sets bounds their own.
+    """
+    kept = np.zeros(len(sizes), bool)
+    for k, n in enumerate(sizes.tolist()):
+        end = np.searchsorted(sizes, 100 * n // PERCENT, "right")
+        if end > k + 1:
+            most = np.minimum(classes[k], classes[k + 1 : end]).sum(axis=1, dtype=np.int32)
+            near = _similar(most, n, sizes[k + 1 : end])
+            kept[k + 1 : end] |= near
+            kept[k] |= near.any()
+    return kept
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by (region, n_shingles): members that may match another one."""
+    waiting, count = [], 0
+    for rows in _groups(batches, ("region",)):
+        classes = rows["classes"].to_pylist()
+        if len(rows) > 1 and None not in classes:
+            table = np.frombuffer(b"".join(classes), np.uint8).reshape(-1, CLASSES)
+            rows = rows.filter(pa.array(can_match(rows["n_shingles"].to_numpy(), table)))
+        if len(rows) > 1:
+            waiting.append(rows.drop_columns(["classes"]))
+            count += len(rows)
+        if count >= 10_000:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, count = [], 0
+    if waiting:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 
 
 def _ddl(schema: pa.Schema) -> str:
-    names = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}
+    names = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double", pa.binary(): "binary"}
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
@@ -308,9 +354,15 @@ def similar_groups(
     merged = rare.sortWithinPartitions("pivot", "size", "node").mapInArrow(_merge_regions, _ddl(_MEMBER))
     if len(common):
         merged = merged.union(entered.where("common").select("pivot", "node"))
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
-    members = merged.distinct().join(nodes, "node")
-    members = stored(members, "ngram-members")
+    copies = described.where("node is not null").groupBy("node")
+    nodes = copies.agg(F.min_by(F.struct("id", "n_shingles", "classes"), "id").alias("first")).select("node", "first.*")
+    cells = stored(merged.distinct(), "ngram-cells")
+    cells = cells.join(cells.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").join(nodes, "node")
+    few = cells.where(F.col("n") <= THINNED_MEMBERS).select("region", "node", "id", "n_shingles", "classes")
+    few = few.repartition("region").sortWithinPartitions("region", "n_shingles")
+    few = few.mapInArrow(_thin_out, "region long, node long, id long, n_shingles long")
+    many = cells.where(F.col("n") > THINNED_MEMBERS).select("region", "node", "id", "n_shingles")
+    members = stored(few.union(many), "ngram-members")
     sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     members = members.join(sizes, "region")
 
@@ -328,7 +380,7 @@ def similar_groups(
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("via"))
     ends = stored(ends.distinct(), "ngram-links")
     groups = connected_components(ends, ends, "node", "via").withColumnRenamed("component", "root")
-    rooted = described.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = described.drop("classes").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(first, "root", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from revue.llm import ngram_join
 from revue.llm.ngram_join import similar_groups
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,8 +45,9 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("region_shingles", [4_000_000, 600])
-def test_groups_equal_a_comparison_of_all_pairs(spark, region_shingles):
+@pytest.mark.parametrize("region_shingles, thinned", [(4_000_000, 5000), (600, 5000), (4_000_000, 10)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, region_shingles, thinned):
+    monkeypatch.setattr(ngram_join, "THINNED_MEMBERS", thinned)
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, region_shingles=region_shingles).collect()}
