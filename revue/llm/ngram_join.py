@@ -373,7 +373,8 @@ def similar_groups(
     if not large.isEmpty():
         parts, links = _split_large(large, texts, region_shingles)
         rows = rows.union(parts)
-    rows = rows.join(texts, "id").select("region", "part", "node", "joined", "text")
+    # both sides grow with the corpus, so neither is broadcast, whatever the size
+    rows = rows.join(texts.hint("merge"), "id").select("region", "part", "node", "joined", "text")
     joined = rows.repartition("region", "part").sortWithinPartitions("region", "part").mapInArrow(_join_regions, _ddl(_LINK))
     links = joined if links is None else joined.union(links)
 
