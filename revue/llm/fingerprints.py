@@ -15,38 +15,50 @@ from pyspark.sql import functions as F
 
 from revue.llm.shared import range_index
 
-#: 64-bit hashes for a paragraph; each gives eight lanes.
+#: 64-bit hashes for a paragraph; each gives eight lanes, one a byte.
 WORDS = 16
 LANES = 8 * WORDS
 MODULUS = 1 << 16
 #: Paragraphs end at line ends and after sentences.
 BREAKS = r"\n+|(?<=[.!?]) +"
 #: Documents that one task puts in order.
-ORDERED_ROWS = 50_000
+ORDERED_ROWS = 5_000
 #: Ranges at most; beyond that each one grows and sorts on disk.
 MOST_RANGES = 10_000
 
 
-def paragraph_vector(paragraph: Column) -> Column:
-    """Lanes of one paragraph: signed bytes of seeded hashes."""
+def _packed_lanes(paragraph: Column) -> Column:
+    """Bytes of seeded hashes, two to a 64-bit word, so that one addition serves two lanes."""
     hashes = F.transform(F.lit(list(range(WORDS))), lambda seed: F.xxhash64(paragraph, seed))
+    mask = F.lit(0x000000FF_000000FF)
     return F.flatten(
-        F.transform(
-            hashes,
-            lambda h: F.array(*(F.shiftright(F.shiftleft(h, 56 - 8 * k), 56).cast("int") for k in range(8))),
-        )
+        F.transform(hashes, lambda h: F.array(*(F.shiftrightunsigned(h, 8 * k).bitwiseAND(mask) for k in range(4))))
     )
 
 
 def fingerprint_vector(text: Column) -> Column:
-    """Sum of the vectors of all paragraphs of a text; zeros for a null text or one without paragraphs."""
+    """Sum of the vectors of all paragraphs of a text; zeros for a null text or one without paragraphs.
+
+    A paragraph's vector holds bytes of its hashes less 127, so that its mean is near zero.
+    """
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), BREAKS), lambda p: p != "")
-    return F.aggregate(
+    total = F.aggregate(
         paragraphs,
-        F.lit([0] * LANES),
-        lambda total, p: F.zip_with(total, paragraph_vector(p), lambda a, b: a + b),
-        lambda total: F.transform(total, centered),
+        F.struct(F.lit(0).alias("n"), F.lit([0] * (LANES // 2)).cast("array<bigint>").alias("sum")),
+        lambda state, p: F.struct(
+            (state["n"] + 1).alias("n"), F.zip_with(state["sum"], _packed_lanes(p), lambda a, b: a + b).alias("sum")
+        ),
+        lambda state: F.flatten(
+            F.transform(
+                state["sum"],
+                lambda w: F.array(
+                    centered(w.bitwiseAND(F.lit(0xFFFFFFFF)) - 127 * state["n"]),
+                    centered(F.shiftrightunsigned(w, 32) - 127 * state["n"]),
+                ),
+            )
+        ),
     )
+    return total
 
 
 def centered(lane: Column) -> Column:
@@ -87,7 +99,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     id, the order follows their text.
     """
     docs = docs.drop("next_text")
-    n, tasks = docs.count(), 2 * docs.sparkSession.sparkContext.defaultParallelism
+    n, tasks = docs.count(), 8 * docs.sparkSession.sparkContext.defaultParallelism
     ranges = min(MOST_RANGES, max(n // ORDERED_ROWS, min(n // 50, tasks))) + 1
     cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges).alias("at"))
     cuts = sorted(set(cuts.first()["at"] or []))
