@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revue.llm.shared import stored
 from revue.llm.words import ALPHANUMERIC, SPACED, text_slices, window_hashes, word_hashes
 
 #: Bits of an n-gram's hash: the model has 2 ** BITS counts.
@@ -147,7 +148,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = learn(docs, labels)
     weighed = weigh(docs, model)
-    draws = weigh(docs.select("doc_id", "text"), model).select("doc_id", "draw")
+    draws = stored(weigh(docs.select("doc_id", "text"), model).select("doc_id", "draw"), "quality-draws")
     limit = top_k_limit(draws, round(model.share * docs.count()))
     kept = F.col("draw").isNotNull()
     if limit:
