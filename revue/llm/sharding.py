@@ -72,6 +72,8 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
         F.col("cell").alias("_cell"), "shard", F.coalesce(F.sum("rows").over(within), F.lit(0)).alias("_first")
     )
 
+    # a written table has a known size, so the join moves no text while the table of cells is small
+    cells = stored(cells, "shard-cells")
     placed = docs.withColumn("_key", key).withColumn("_part", range_index(F.col("_key"), cuts))
     placed = placed.withColumn("_cell", cell(F.col("_part"), F.col("doc_id"))).join(cells, "_cell")
     order = Window.partitionBy("_cell").orderBy("_key", "doc_id")
