@@ -56,7 +56,7 @@ def _record(page: int, url: str | None, payload: bytes, refers_to: int | None) -
         "Content-Length": str(len(block)),
     }
     lines = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress(_VERSION + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
