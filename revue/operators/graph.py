@@ -2,9 +2,9 @@
 
 Every node starts labelled with its own id.  In each round a ``via`` value
 takes the smallest label of its nodes, every label takes the smallest one
-that any of its nodes meets there, and then jumps to what that label took.
-Whole groups merge at once, so the rounds grow with the logarithm of the
-longest chain.  A round is joins and aggregations that combine map-side: a
+that any of its nodes meets there, and then every node jumps to the label of
+the node that its label names.  Whole groups merge at once and jumps double in length, so the
+rounds grow with the logarithm of the longest chain.  A round is joins and aggregations that combine map-side: a
 ``via`` value shared by a large share of the nodes is one partial minimum per
 task.  Labels are checkpointed to the shared folder each round to cut
 lineage, and the loop ends when no label meets a smaller one.
@@ -30,8 +30,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", v
         took = took.where(F.col("least") < F.col("component")).checkpoint()
         if took.isEmpty():
             return labels
-        further = took.select(F.col("component").alias("least"), F.col("least").alias("jump"))
-        took = took.join(further, "least", "left").select("component", F.coalesce("jump", "least").alias("least"))
         labels = labels.join(took, "component", "left").select(
             node, F.coalesce("least", "component").alias("component")
         ).checkpoint()
+        further = labels.select(F.col(node).alias("component"), F.col("component").alias("jump"))
+        labels = labels.join(further, "component").select(node, F.col("jump").alias("component")).checkpoint()
