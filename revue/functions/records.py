@@ -47,18 +47,20 @@ def replaced_count(value: Column, text: Column) -> Column:
 
 def parse_document(text: Column) -> Column:
     """Top-level JSON object as ``map<string, variant>``; NULL when not an object."""
-    return F.from_json(text, "map<string,variant>")
+    return F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"})
 
 
 def is_single_json(text: Column) -> Column:
     """True when the text holds exactly one complete JSON value.
 
     Wrapping the text in brackets turns trailing garbage or a second value
-    into an invalid or longer array, so this also rejects ``{..} x``.
+    into an invalid or longer array, so this also rejects ``{..} x``.  A text
+    that closes the bracket itself hides what follows; with another
+    element after it, the array is then too short.
     """
-    return F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def is_number(v: Column) -> Column:

@@ -132,15 +132,19 @@ def sliding_product_rating(spark: SparkSession, folder: str, days: int = 7) -> D
     )
 
 
-def reviewer_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
-    """Each reviewer's streamed reviews grouped into sessions closed by a ``gap`` without a review."""
+# A session window still joins events exactly one gap apart; half an hour must already split them.
+SESSION_GAP = "1799999999 microseconds"
+
+
+def reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewer's streamed reviews grouped into sessions closed by 30 minutes without a review."""
     good = good_records(read_table(spark, folder, "stream_records"))
     events = good.select(
         "arrival_ts",
         trimmed_or_null(R.field_text(F.col("doc"), "reviews.username")).alias("reviewer"),
         R.field_text(F.col("doc"), "id").alias("id"),
     ).filter(F.col("reviewer").isNotNull())
-    sessions = events.groupBy("reviewer", F.session_window("arrival_ts", gap).alias("s")).agg(
+    sessions = events.groupBy("reviewer", F.session_window("arrival_ts", SESSION_GAP).alias("s")).agg(
         F.min("arrival_ts").alias("session_start"),
         F.max("arrival_ts").alias("session_end"),
         F.count(F.lit(1)).alias("records"),

@@ -17,19 +17,22 @@ LOAD_COLUMN = "_load"
 
 
 class LoadTable:
-    """A folder of Parquet files partitioned by load name."""
+    """A folder of Parquet files partitioned by load name, after the columns ``by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.by = by
 
     def _stored(self) -> DataFrame | None:
         # The first write creates the folder; until then the table is empty.
         full = T.StructType(list(self.schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
         try:
             return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def exists(self) -> bool:
@@ -41,7 +44,7 @@ class LoadTable:
             df.withColumn(LOAD_COLUMN, F.lit(load))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN)
+            .partitionBy(*self.by, LOAD_COLUMN)
             .parquet(self.path)
         )
 

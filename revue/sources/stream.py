@@ -19,9 +19,10 @@ from revue.schema import ENVELOPE_SCHEMA
 RECORD_KEY = ["shard", "seq"]
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """Folder and file-name filter for a path that may name one file."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for a path that may name one file, on any file system Spark knows."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
         return os.path.dirname(path), os.path.basename(path)
     return path, None
 
@@ -36,7 +37,7 @@ def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int |
 
     ``path`` is a folder of envelope files, or one envelope file.
     """
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)

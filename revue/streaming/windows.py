@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from revue.functions import records as R
 from revue.operators.records import parse_records
 from revue.sinks.tables import LoadTable
-from revue.sources.stream import RECORD_KEY
+from revue.sinks.taken import TakenRecords
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -47,10 +47,19 @@ class HourlyArrivals:
         self.width = width
         self.counts = LoadTable(spark, os.path.join(root, "counts"), COUNT_SCHEMA)
         self.keys = LoadTable(spark, os.path.join(root, "products"), KEY_SCHEMA)
+        self.taken = TakenRecords(spark, os.path.join(root, "taken"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id:012d}"
-        parsed = parse_records(batch.distinct()).select(
+        fresh = self.taken.fresh(batch, load).persist()
+        try:
+            self._count(fresh, load)
+            self.taken.note(fresh, load)
+        finally:
+            fresh.unpersist()
+
+    def _count(self, fresh: DataFrame, load: str) -> None:
+        parsed = parse_records(fresh).select(
             F.window("arrival_ts", self.width).start.alias("window_start"),
             "shard",
             "good",
@@ -67,10 +76,9 @@ class HourlyArrivals:
         ids = parsed.filter(F.col("id").isNotNull()).select("window_start", "shard", "id").distinct()
         self.keys.write_load(ids, load)
 
-    def run_available(self, envelopes: DataFrame, dedup_delay: str = "1 day") -> None:
-        stream = envelopes.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    def run_available(self, envelopes: DataFrame) -> None:
         query = (
-            stream.writeStream.foreachBatch(self.process_batch)
+            envelopes.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
             .trigger(availableNow=True)
             .start()
