@@ -7,7 +7,6 @@ every one of them, block by block, and takes the language with the smallest tota
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -27,7 +26,6 @@ LEVEL = 5
 #: A document is rejected when the runner-up needs less than this share of bytes more.
 MARGIN = 0.005
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that say little about the language.
 _MARKS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalpha())
 
@@ -71,7 +69,7 @@ def _classify(dictionaries: tuple, batches: Iterator[pa.RecordBatch]) -> Iterato
         langs, scores, margins = [], [], []
         for value in batch.column(batch.schema.get_field_index("text")):
             text = value.as_py()
-            if not compressors or text is None or not _LETTER.search(text):
+            if not compressors or text is None or not any(map(str.isalpha, text)):
                 langs.append(UNKNOWN)
                 scores.append(0.0)
                 margins.append(0.0)

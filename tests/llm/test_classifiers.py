@@ -15,7 +15,7 @@ def test_languages_of_held_out_documents(spark, sf):
 
 
 def test_texts_without_letters_and_nothing_learned(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "words " * 20000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 % ½"), (4, "words " * 20000)], "doc_id long, text string")
     known = {"en": b"the words of this text", "de": "die Wörter".encode()}
     assert [(r.lang_pred, r.rejected) for r in language.identify(docs, known).orderBy("doc_id").collect()][:3] == [("und", True)] * 3
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
