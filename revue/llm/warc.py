@@ -79,17 +79,17 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> tuple[str, Da
     """Write a record for every page; returns the folder and its manifest (``file``, ``bytes``).
 
     Of pages with equal payloads of at least ``REVISIT_BYTES`` the one with
-    the largest ``page_id`` is written out and the others refer to it.  A null ``html`` is an
-    empty payload, a null ``url`` gives no target, and an empty table no archive.
+    the largest ``page_id`` is written out and the others refer to it, also
+    where pages share an id.  A null ``html`` is an empty payload, a null ``url`` gives no target, and an empty table no archive.
     Files outside the manifest are left from tasks that ran again.
     """
     folder = folder or new_folder(pages.sparkSession, "warc")
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    digests = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
-    digests = stored(digests, "warc-digests")
+    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha1("html")))
+    digests = stored(pages.where("digest is not null").select("page_id", "digest"), "warc-digests")
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(latest, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    revisits = digests.join(latest, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return folder, stored(rows.mapInArrow(partial(_write, folder), "file string, bytes long"), "warc-manifest")
 
 

@@ -38,6 +38,13 @@ def test_a_record_inside_stored_bytes_is_not_mistaken_for_one(spark, tmp_path):
         assert members.first(end, path.stat().st_size) is None
 
 
+def test_pages_that_share_an_id(spark):
+    rows = [(1, "a" * 1000), (1, "b" * 1000), (2, "a" * 1000), (3, "b" * 1000)]
+    pages = spark.createDataFrame([(p, "u", html) for p, html in rows], "page_id long, url string, html string")
+    found = warc.read_archives(*warc.write_archives(pages)).collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in found) == [(1, 2), (1, 3), (2, 0), (3, 0)]
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(*warc.write_archives(pages)).agg(F.count("*")).first()[0] == 0
