@@ -26,6 +26,8 @@ from revue.llm.shared import new_folder, open_folder, stored
 REVISIT_BYTES = 1000
 #: Bytes of an archive that one task reads.
 SPLIT_BYTES = 8 << 20
+#: Tasks at most; beyond that each one reads several splits.
+MOST_TASKS = 50_000
 _CHUNK = 64 << 10
 _MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1.1\r\n"
@@ -178,4 +180,6 @@ def read_archives(folder: str, manifest: DataFrame, split_bytes: int = SPLIT_BYT
     start = F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start")
     splits = manifest.where("bytes > 0").select("file", "bytes", start)
     splits = splits.withColumn("end", F.least(F.col("start") + split_bytes, "bytes"))
-    return splits.repartition("file", "start").mapInArrow(partial(_read, folder), _RECORD_DDL)
+    # a fixed number of tasks: the table of splits is tiny, and adaptive execution would read them all in one
+    tasks = min(max(splits.count(), 1), MOST_TASKS)
+    return splits.repartition(tasks).mapInArrow(partial(_read, folder), _RECORD_DDL)
