@@ -23,6 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,8 @@ def _prefix(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # most counts are 0 or 1, and they travel with every member of every region
+    packer = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         sizes, nodes, classes = [], [], []
         for s in shingle_sets(batch.column(1), WORDS):
@@ -85,7 +88,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(_node(s) if len(s) else None)
             few = len(s) <= COUNTED_SHINGLES
             counts = np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) if few else None
-            classes.append(counts.astype(np.uint8).tobytes() if few and counts.max() < 256 else None)
+            classes.append(packer.compress(counts.astype(np.uint8).tobytes()) if few and counts.max() < 256 else None)
         yield _batch(_NODE, batch.column(0), sizes, nodes, classes)
 
 
@@ -260,11 +263,12 @@ def can_match(sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (region, n_shingles): members that may match another one."""
+    unpack = zstandard.ZstdDecompressor().decompress
     waiting, count = [], 0
     for rows in _groups(batches, ("region",)):
         classes = rows["classes"].to_pylist()
         if len(rows) > 1 and None not in classes:
-            table = np.frombuffer(b"".join(classes), np.uint8).reshape(-1, CLASSES)
+            table = np.frombuffer(b"".join(map(unpack, classes)), np.uint8).reshape(-1, CLASSES)
             rows = rows.filter(pa.array(can_match(rows["n_shingles"].to_numpy(), table)))
         if len(rows) > 1:
             waiting.append(rows.drop_columns(["classes"]))
