@@ -25,9 +25,30 @@ NUMERIC_KEYS = ("reviews.rating", "reviews.numHelpful")
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+# One well-formed UTF-8 sequence, its bytes written as ISO-8859-1 characters.
+_UTF8_SEQUENCE = (
+    r"[\x00-\x7F]++"
+    r"|[\xC2-\xDF][\x80-\xBF]"
+    r"|\xE0[\xA0-\xBF][\x80-\xBF]"
+    r"|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}"
+    r"|[\xF1-\xF3][\x80-\xBF]{3}"
+    r"|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+# Well-formed sequences, then a byte that starts none.
+_STRAY_BYTE = rf"\G((?:{_UTF8_SEQUENCE})*+)[\x80-\xFF]"
+
+# JSON text up to its next number outside strings, and the number.
+_NUMBER_LITERAL = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+
+
 def decode_utf8(value: Column) -> Column:
-    """Bytes as UTF-8 text; each invalid byte becomes U+FFFD, never an error."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Bytes as UTF-8 text; each byte outside a well-formed sequence becomes U+FFFD, never an error."""
+    text = value.cast("string")
+    replacement = REPLACEMENT_CHAR.encode("utf-8").decode("iso-8859-1")
+    mended = F.regexp_replace(F.decode(value, "ISO-8859-1"), _STRAY_BYTE, f"$1{replacement}")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def _count_char(text: Column, char: str) -> Column:
@@ -88,9 +109,18 @@ def bad_reason(value: Column, text: Column, doc: Column) -> Column:
     )
 
 
-def field_text(doc: Column, key: str) -> Column:
-    """Plain text of a top-level key: a string's value, other JSON as its text, NULL for null or missing."""
-    return F.try_variant_get(doc[key], "$", "string")
+def field_text(doc: Column, key: str, text: Column | None = None) -> Column:
+    """Plain text of a top-level key: a string's value, other JSON as its text, NULL for null or missing.
+
+    A number keeps the spelling it has in the record (``12.0``, ``1.50``),
+    which a parsed fraction or very long number has lost.  It is read again from the record's
+    ``text`` (by default the column of that name) with its numbers in quotes.
+    """
+    text = F.col("text") if text is None else text
+    spelled = F.from_json(F.regexp_replace(text, _NUMBER_LITERAL, '$1"$2"'), "map<string,string>")[key]
+    v = doc[key]
+    respell = is_number(v) & (F.schema_of_variant(v) != "BIGINT")
+    return F.when(respell, spelled).otherwise(F.try_variant_get(v, "$", "string"))
 
 
 def field_literal(doc: Column, key: str) -> Column:

@@ -110,8 +110,17 @@ def latest_per_review(rows: DataFrame, order: list[str] | None = None) -> DataFr
     )
 
 
-def current_reviews(records: DataFrame) -> DataFrame:
-    """Latest version of every streamed review, with its record's arrival time."""
-    rows = to_review_rows(good_records(records), keep=ORDER_COLUMNS)
-    latest = latest_per_review(rows)
-    return latest.select("id", "reviewId", "arrival_ts", *REVIEW_COLUMNS[2:])
+def current_reviews(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every streamed review, with its record's arrival time.
+
+    ``columns`` names the review columns to keep beside the key.  Only those
+    are shuffled then, and redelivered copies are not removed first: a copy
+    has the position of its record, so it cannot change which one is latest.
+    """
+    if columns is None:
+        rows = to_review_rows(good_records(records), keep=ORDER_COLUMNS)
+        columns = REVIEW_COLUMNS[2:]
+    else:
+        good = parse_records(records).filter(F.col("good"))
+        rows = to_review_rows(good, keep=ORDER_COLUMNS).select(*ORDER_COLUMNS, "id", "reviewId", *columns)
+    return latest_per_review(rows).select("id", "reviewId", "arrival_ts", *columns)

@@ -21,7 +21,7 @@ def top_terms_per_product(spark: SparkSession, folder: str, k: int = 5, min_leng
     (product, word) pairs combines map-side; ranking then sees one row per
     distinct word of a product and keeps ``k`` per task before its shuffle.
     """
-    cur = current_reviews(spark, folder).select("id", "reviewText")
+    cur = current_reviews(spark, folder, ["reviewText"]).select("id", "reviewText")
     words = cur.select("id", F.explode(F.split(F.lower(F.col("reviewText")), r"[^\p{L}]+")).alias("term"))
     counts = (
         words.filter(F.char_length("term") >= min_length)
@@ -42,7 +42,7 @@ def normalized_text(text: F.Column) -> F.Column:
 
 def duplicate_review_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Review texts posted more than once across different products or reviewers."""
-    cur = current_reviews(spark, folder).select(
+    cur = current_reviews(spark, folder, ["reviewText", "reviewUsername"]).select(
         "id",
         normalized_text(F.col("reviewText")).alias("norm"),
         F.regexp_replace(F.col("reviewUsername"), r"(?U)^\s+|\s+$", "").alias("reviewer"),
@@ -64,12 +64,12 @@ def duplicate_review_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_reviews(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current reviews of 30+ words whose word 3-shingle sets are nearly the same."""
-    cur = current_reviews(spark, folder).select("id", "reviewId", "reviewText")
+    cur = current_reviews(spark, folder, ["reviewText"]).select("id", "reviewId", "reviewText")
     return near_duplicate_pairs(cur, threshold=threshold)
 
 
 def _reviewer_edges(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewUsername"])
     return (
         cur.select("id", trimmed_or_null(F.col("reviewUsername")).alias("reviewer"))
         .filter(F.col("reviewer").isNotNull())
@@ -79,7 +79,7 @@ def _reviewer_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviewer_product_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of products linked by shared reviewers: smallest product id and size per cluster."""
-    products = current_reviews(spark, folder).select("id").distinct()
+    products = current_reviews(spark, folder, []).select("id").distinct()
     labels = connected_components(products, _reviewer_edges(spark, folder), node="id", via="reviewer")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("id", "component", "size")
@@ -119,7 +119,7 @@ def sliding_product_rating(spark: SparkSession, folder: str, days: int = 7) -> D
     the ``days`` windows that cover it, so the fan-out is on the small
     daily table rather than on reviews.
     """
-    cur = current_reviews(spark, folder).withColumn("day", day_prefix(F.col("reviewDate")))
+    cur = current_reviews(spark, folder, ["reviewDate", "reviewRating"]).withColumn("day", day_prefix(F.col("reviewDate")))
     daily = (
         cur.filter(F.col("day").isNotNull() & F.col("reviewRating").isNotNull())
         .groupBy("id", "day")

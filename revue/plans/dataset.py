@@ -65,16 +65,22 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_sample(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> DataFrame:
-    """The first ``n`` numbered rows in file order (a top-n, not a random sample)."""
-    return prepare_dataset(spark, folder).orderBy("row_no").limit(n)
+    """The first ``n`` numbered rows in file order (a top-n, not a random sample).
+
+    Earlier rows alone decide a row's number, so only these rows are numbered.
+    """
+    first = read_table(spark, folder, "review_dump").orderBy("row_no").limit(n)
+    return number_per_key(first, "id", "row_no", "reviews_id")
 
 
 def write_prepared(spark: SparkSession, folder: str, out: str, n: int = SAMPLE_SIZE) -> tuple[str, str]:
     """Write the numbered dataset and its first ``n`` rows as CSV files with a dotted header.
 
+    The export is numbered once, into the table ``numbered`` beside them.
     Returns the folders of the full set and of the sample.
     """
-    numbered = prepare_dataset(spark, folder)
+    prepare_dataset(spark, folder).write.parquet(os.path.join(out, "numbered"))
+    numbered = spark.read.parquet(os.path.join(out, "numbered"))
     full, sample = os.path.join(out, "full"), os.path.join(out, "sample")
     for frame, path in ((numbered, full), (numbered.orderBy("row_no").limit(n), sample)):
         export = frame.orderBy("row_no").drop("row_no")
@@ -82,6 +88,13 @@ def write_prepared(spark: SparkSession, folder: str, out: str, n: int = SAMPLE_S
     return full, sample
 
 
+def prepared_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered dataset, after writing it and its sample as the CSV input of backfill and replay."""
+    out = run_folder(spark, "prepared")
+    write_prepared(spark, folder, out)
+    return spark.read.parquet(os.path.join(out, "numbered"))
+
+
 def record_value(df: DataFrame) -> F.Column:
     """Each row as one flat JSON object keyed by the producer's dotted names, NULL as null."""
     fields = []

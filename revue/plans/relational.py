@@ -73,18 +73,48 @@ def relational_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*REVIEW_COLUMNS, "source")
 
 
-def batch_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Review keys the stream and the CSV backfill hold, and whether their rating and text agree."""
-    stream = current_reviews(spark, folder).select(*KEY, "reviewRating", "reviewText")
+def relational_dedup_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """The relational table without the rows that replayed appends inserted again.
+
+    Rows of one stream position come from one record, so the earliest
+    appended stays (ties to the smallest row).  Rows loaded from files have
+    no position and all stay.  The result is written as a new table folder.
+    """
+    rows = read_table(spark, folder, "appended_rows")
+    positioned = F.col("shard").isNotNull() & F.col("seq").isNotNull()
+    earliest = F.min(F.struct(F.col("appended_at").alias("first_at"), *rows.columns)).alias("r")
+    once = rows.filter(positioned).groupBy("shard", "seq").agg(earliest).select(*[f"r.{c}" for c in rows.columns])
+    out = os.path.join(run_folder(spark, "dedup"), "relational")
+    once.unionByName(rows.filter(~positioned)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def latest_landed(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Per review key of the accepted landing files, ``columns`` of the line that landed last."""
     files = read_table(spark, folder, "landing_files")
     lines = read_table(spark, folder, "landing_rows").join(files.select("file_id", "landed_at"), "file_id")
-    batch_rows = B.load_rows(files, lines, keep=["file_id", "line_no", "landed_at"])
-    latest = F.max_by(F.struct("reviewRating", "reviewText"), F.struct("landed_at", "file_id", "line_no"))
-    batch = (
-        batch_rows.filter(F.col("id").isNotNull() & F.col("reviewId").isNotNull())
-        .groupBy(*KEY)
-        .agg(latest.alias("b"))
-        .select(*KEY, F.col("b.reviewRating").alias("b_rating"), F.col("b.reviewText").alias("b_text"))
+    rows = B.load_rows(files, lines, keep=["file_id", "line_no", "landed_at"])
+    latest = F.max_by(F.struct(*columns), F.struct("landed_at", "file_id", "line_no")).alias("r")
+    keyed = rows.filter(F.col("id").isNotNull() & F.col("reviewId").isNotNull())
+    return keyed.groupBy(*KEY).agg(latest).select(*KEY, "r.*")
+
+
+def backfill_missed_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of the landing files that neither the stream nor the relational table holds, appended to it."""
+    streamed = current_reviews(spark, folder, []).select(*KEY)
+    stored = clean_rows(read_table(spark, folder, "review_rows")).select(*KEY)
+    landed = latest_landed(spark, folder, REVIEW_COLUMNS[2:])
+    missed = landed.join(streamed, KEY, "left_anti").join(stored, KEY, "left_anti")
+    table = RelationalTable(spark, os.path.join(run_folder(spark, "missed"), "relational"))
+    table.append(missed, "missed")
+    return table.rows()
+
+
+def batch_stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Review keys the stream and the CSV backfill hold, and whether their rating and text agree."""
+    stream = current_reviews(spark, folder, ["reviewRating", "reviewText"]).drop("arrival_ts")
+    batch = latest_landed(spark, folder, ["reviewRating", "reviewText"]).withColumnsRenamed(
+        {"reviewRating": "b_rating", "reviewText": "b_text"}
     )
     both = stream.withColumn("in_stream", F.lit(True)).join(
         batch.withColumn("in_batch", F.lit(True)), KEY, "full_outer"

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from revue.functions.text import code_points, day_prefix, is_true_text, trimmed_or_null, utc_day
 from revue.operators.records import current_reviews as current_of
-from revue.operators.records import good_records, to_review_rows
+from revue.operators.records import ORDER_COLUMNS, good_records, to_review_rows
+from revue.schema import REVIEW_COLUMNS
 from revue.sources.tables import read_table
 
 
-def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest version of every streamed review (resends and redeliveries removed)."""
-    return current_of(read_table(spark, folder, "stream_records"))
+def current_reviews(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every streamed review (resends and redeliveries removed).
+
+    Reports name the ``columns`` they read, so that no others are shuffled.
+    """
+    return current_of(read_table(spark, folder, "stream_records"), columns)
 
 
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +35,7 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     are added up and the most frequent non-null name (ties to the smallest)
     is picked from the same rows, so the reviews are read once.
     """
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["name", "reviewRating", "reviewDoRecommend", "reviewNumHelpful"])
     per_name = cur.groupBy("id", "name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("reviewRating").alias("rated"),
@@ -63,7 +67,7 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand (trimmed; empty as NULL): products, reviews, mean rating, share of 1-2 star ratings."""
-    cur = current_reviews(spark, folder).withColumn("brand", trimmed_or_null(F.col("brand")))
+    cur = current_reviews(spark, folder, ["brand", "reviewRating"]).withColumn("brand", trimmed_or_null(F.col("brand")))
     rated = F.count("reviewRating")
     return cur.groupBy("brand").agg(
         F.count_distinct("id").alias("products"),
@@ -75,7 +79,7 @@ def brand_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and star rating 1..5: current reviews and their share of the product's rated ones."""
-    cur = current_reviews(spark, folder).filter(F.col("reviewRating").between(1, 5))
+    cur = current_reviews(spark, folder, ["reviewRating"]).filter(F.col("reviewRating").between(1, 5))
     counts = cur.groupBy("id", F.col("reviewRating").alias("rating")).agg(F.count(F.lit(1)).alias("reviews"))
     total = F.sum("reviews").over(Window.partitionBy("id"))
     return counts.select("id", "rating", "reviews", (F.col("reviews") / total).alias("share"))
@@ -83,7 +87,7 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per day the review was written: reviews, products and mean rating."""
-    cur = current_reviews(spark, folder).withColumn("review_day", day_prefix(F.col("reviewDate")))
+    cur = current_reviews(spark, folder, ["reviewDate", "reviewRating"]).withColumn("review_day", day_prefix(F.col("reviewDate")))
     return (
         cur.filter(F.col("review_day").isNotNull())
         .groupBy("review_day")
@@ -97,7 +101,7 @@ def daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the three current reviews with most helpful votes (ties by review id)."""
-    cur = current_reviews(spark, folder).filter(F.col("reviewNumHelpful").isNotNull())
+    cur = current_reviews(spark, folder, ["reviewNumHelpful", "reviewRating", "reviewTitle"]).filter(F.col("reviewNumHelpful").isNotNull())
     rank = F.row_number().over(
         Window.partitionBy("id").orderBy(F.col("reviewNumHelpful").desc(), F.col("reviewId").asc())
     )
@@ -117,7 +121,7 @@ def top_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per reviewer name: reviews, products, mean rating, first and last review day."""
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewUsername", "reviewDate", "reviewRating"])
     cur = cur.withColumn("reviewer", trimmed_or_null(F.col("reviewUsername"))).withColumn(
         "day", day_prefix(F.col("reviewDate"))
     )
@@ -136,7 +140,7 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly recommend share per brand, plus brand '*' for all brands together."""
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewDate", "reviewDoRecommend", "brand"])
     cur = cur.withColumn("day", day_prefix(F.col("reviewDate"))).filter(
         F.col("reviewDoRecommend").isNotNull() & F.col("day").isNotNull()
     )
@@ -161,7 +165,7 @@ def recommend_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_reviews(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` products with most current reviews (ties by id), with their mean rating."""
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewRating"])
     counts = cur.groupBy("id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("reviewRating").alias("avg_rating"))
     top = counts.orderBy(F.col("reviews").desc(), F.col("id").asc()).limit(k)
     place = F.row_number().over(Window.orderBy(F.col("reviews").desc(), F.col("id").asc()))
@@ -170,7 +174,7 @@ def top_products_by_reviews(spark: SparkSession, folder: str, k: int = 20) -> Da
 
 def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per star rating (NULL its own group): review count, mean and longest text, empty texts."""
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewRating", "reviewText"])
     length = code_points(F.col("reviewText"))
     blank = F.col("reviewText").isNull() | F.col("reviewText").rlike(r"(?U)^\s*$")
     return cur.groupBy(F.col("reviewRating").alias("rating")).agg(
@@ -181,6 +185,28 @@ def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def review_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each streamed review with the time it held; the last one has no end.
+
+    A record starts a version when any column differs from the review's
+    record before it.  Both windows share one partitioning by review key,
+    so the rows are shuffled and sorted once.
+    """
+    rows = to_review_rows(good_records(read_table(spark, folder, "stream_records")), keep=ORDER_COLUMNS)
+    rows = rows.filter(F.col("id").isNotNull() & F.col("reviewId").isNotNull())
+    review = Window.partitionBy("id", "reviewId").orderBy(*ORDER_COLUMNS)
+    content = F.struct(*REVIEW_COLUMNS[2:])
+    starts = rows.withColumn("same", content.eqNullSafe(F.lag(content).over(review))).filter(~F.col("same"))
+    return starts.select(
+        "id",
+        "reviewId",
+        F.row_number().over(review).alias("version"),
+        F.col("arrival_ts").alias("valid_from"),
+        F.lead("arrival_ts").over(review).alias("valid_to"),
+        *REVIEW_COLUMNS[2:],
+    )
+
+
 def late_review_report(spark: SparkSession, folder: str, min_lag_days: int = 7) -> DataFrame:
     """Streamed reviews that arrived more than ``min_lag_days`` after the day they were written."""
     rows = to_review_rows(good_records(read_table(spark, folder, "stream_records")),

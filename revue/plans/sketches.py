@@ -7,7 +7,7 @@ memory per group is fixed however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.functions import records as R
@@ -27,7 +27,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, an HLL estimate of its distinct reviewers and the exact count of reviewed rows."""
-    cur = current_reviews(spark, folder).select("id", trimmed_or_null(F.col("reviewUsername")).alias("reviewer"))
+    cur = current_reviews(spark, folder, ["reviewUsername"])
+    cur = cur.select("id", trimmed_or_null(F.col("reviewUsername")).alias("reviewer"))
     named = cur.filter(F.col("reviewer").isNotNull())
     return named.groupBy("id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("reviewer", HLL_LG_K)).alias("reviewers"),
@@ -37,7 +38,7 @@ def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_helpful_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand (trimmed, empty as NULL): row count and estimated median and 90th percentile of helpful votes."""
-    cur = current_reviews(spark, folder).filter(F.col("reviewNumHelpful").isNotNull())
+    cur = current_reviews(spark, folder, ["brand", "reviewNumHelpful"]).filter(F.col("reviewNumHelpful").isNotNull())
     cur = cur.select(trimmed_or_null(F.col("brand")).alias("brand"), "reviewNumHelpful")
     q = F.percentile_approx("reviewNumHelpful", [0.5, 0.9], QUANTILE_ACCURACY)
     return cur.groupBy("brand").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
@@ -55,11 +56,11 @@ def heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01)
 
     Counts per product combine map-side, so each task keeps one counter
     per product it sees and the shuffle carries one partial count per
-    (task, product); the total comes from the same small per-product table.
+    (task, product); the total is a one-value subquery over those counts.
     """
     counts = _good_ids(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("records"))
-    total = F.sum("records").over(Window.partitionBy())
-    return counts.withColumn("n", total).filter(F.col("records") >= F.lit(share) * F.col("n")).select("id", "records")
+    total = counts.agg(F.sum("records")).scalar()
+    return counts.filter(F.col("records") >= F.lit(share) * total)
 
 
 def approx_daily_products(spark: SparkSession, folder: str) -> DataFrame:
