@@ -27,9 +27,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the lowest id of each group of near duplicates; repeated rows count once."""
-    groups = ngram_join.similar_groups(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return ngram_join.without_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

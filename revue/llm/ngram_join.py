@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revue.llm.shared import stored
@@ -46,7 +46,7 @@ COUNTED_SHINGLES = 50_000
 #: Members up to which a region is thinned out by those counts before texts are fetched.
 THINNED_MEMBERS = 5_000
 
-_NODE = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("classes", pa.binary())])
+_NODE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("classes", pa.binary())])
 _COMMON = pa.schema([("shingle", pa.int64()), ("documents", pa.int64()), ("cell", pa.int64())])
 _PIVOT = pa.schema([("pivot", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("common", pa.bool_())])
 _MEMBER = pa.schema([("region", pa.int64()), ("node", pa.int64())])
@@ -83,13 +83,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         sizes, nodes, classes = [], [], []
-        for s in shingle_sets(batch.column(1), WORDS):
+        for s in shingle_sets(batch.column(2), WORDS):
             sizes.append(len(s))
             nodes.append(_node(s) if len(s) else None)
             few = len(s) <= COUNTED_SHINGLES
             counts = np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) if few else None
             classes.append(packer.compress(counts.astype(np.uint8).tobytes()) if few and counts.max() < 256 else None)
-        yield _batch(_NODE, batch.column(0), sizes, nodes, classes)
+        yield _batch(_NODE, batch.column(0), batch.column(1), sizes, nodes, classes)
 
 
 def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -293,10 +293,10 @@ def _split_large(members: DataFrame, texts: DataFrame, region_shingles: int) ->
     the group within their reach, and one another in a grid of parts.
     """
     own = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
-    pivots = members.groupBy("region").agg(F.min_by("id", "node").alias("id"), F.min("node").alias("pivot_node"))
-    pivots = pivots.join(texts, "id").select("region", "pivot_node", F.col("text").alias("pivot_text"))
+    pivots = members.groupBy("region").agg(F.min_by("key", "node").alias("key"), F.min("node").alias("pivot_node"))
+    pivots = pivots.join(texts, "key").select("region", "pivot_node", F.col("text").alias("pivot_text"))
     reach = stored(
-        members.join(texts, "id").join(pivots, "region")
+        members.join(texts, "key").join(pivots, "region")
         .select("region", "node", "text", "pivot_text").mapInArrow(_reach, _ddl(_REACH)),
         "ngram-reach",
     )
@@ -326,23 +326,22 @@ def _split_large(members: DataFrame, texts: DataFrame, region_shingles: int) ->
     )
     rows = placed.withColumn("part", F.explode(cells)).withColumn("part", F.xxhash64("part"))
     found = placed.where("joined").join(pivots.select("region", "pivot_node"), "region").where("node <> pivot_node")
-    return rows.select("region", "part", "node", "id", "joined"), found.select(F.col("pivot_node").alias("a"), F.col("node").alias("b"))
+    return rows.select("region", "part", "node", "key", "joined"), found.select(F.col("pivot_node").alias("a"), F.col("node").alias("b"))
 
 
-def similar_groups(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", region_shingles: int = REGION_SHINGLES
-) -> DataFrame:
-    """Groups of texts linked by a Jaccard similarity of at least 0.75 over five-word shingles.
+def row_key(id_column: str, text_column: str) -> Column:
+    """A hash that tells documents apart by id and text."""
+    return F.xxhash64(F.col(id_column).cast("long"), text_column)
 
-    Returns one row per document: ``id_column``, ``n_shingles`` and
-    ``component_id``, the least id that links lead to.  A text of one to four
-    words has its whole word sequence as its only shingle; a null text or one
-    without words has none and stays alone, as do documents in an empty or
-    one-row table.  Copies of one text always share a component.  Other
-    columns of ``docs`` are neither read nor returned.
+
+def _rooted(docs: DataFrame, id_column: str, text_column: str, region_shingles: int) -> DataFrame:
+    """``id``, ``key``, ``n_shingles`` and ``root`` of each document; documents of a group share a root.
+
+    ``key`` tells documents apart by id and text, so different texts may share an id or have none.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(
+        F.col(id_column).cast("long").alias("id"), row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")
+    )
     described = stored(texts.mapInArrow(_describe, _ddl(_NODE)), "ngram-nodes")
 
     least = max(COMMON_LEAST, int(COMMON_SHARE * described.count()))
@@ -359,34 +358,67 @@ def similar_groups(
     if len(common):
         merged = merged.union(entered.where("common").select("pivot", "node"))
     copies = described.where("node is not null").groupBy("node")
-    nodes = copies.agg(F.min_by(F.struct("id", "n_shingles", "classes"), "id").alias("first")).select("node", "first.*")
+    nodes = copies.agg(F.min_by(F.struct("key", "n_shingles", "classes"), "key").alias("first")).select("node", "first.*")
     cells = stored(merged.distinct(), "ngram-cells")
     cells = cells.join(cells.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").join(nodes, "node")
-    few = cells.where(F.col("n") <= THINNED_MEMBERS).select("region", "node", "id", "n_shingles", "classes")
+    few = cells.where(F.col("n") <= THINNED_MEMBERS).select("region", "node", "key", "n_shingles", "classes")
     few = few.repartition("region").sortWithinPartitions("region", "n_shingles")
-    few = few.mapInArrow(_thin_out, "region long, node long, id long, n_shingles long")
-    many = cells.where(F.col("n") > THINNED_MEMBERS).select("region", "node", "id", "n_shingles")
+    few = few.mapInArrow(_thin_out, "region long, node long, key long, n_shingles long")
+    many = cells.where(F.col("n") > THINNED_MEMBERS).select("region", "node", "key", "n_shingles")
     members = stored(few.union(many), "ngram-members")
     sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     members = members.join(sizes, "region")
 
     rows = members.where(F.col("total") <= region_shingles)
-    rows = rows.select("region", F.lit(0).cast("long").alias("part"), "node", "id", F.lit(False).alias("joined"))
+    rows = rows.select("region", F.lit(0).cast("long").alias("part"), "node", "key", F.lit(False).alias("joined"))
+    # copies without an id share a key, so one of them is enough
+    named, unnamed = (texts.where(c).select("key", "text") for c in ("id is not null", "id is null"))
+    texts = named.union(unnamed.distinct())
     links = None
     large = members.where(F.col("total") > region_shingles).drop("n", "total")
     if not large.isEmpty():
         parts, links = _split_large(large, texts, region_shingles)
         rows = rows.union(parts)
     # both sides grow with the corpus, so neither is broadcast, whatever the size
-    rows = rows.join(texts.hint("merge"), "id").select("region", "part", "node", "joined", "text")
+    rows = rows.join(texts.hint("merge"), "key").select("region", "part", "node", "joined", "text")
     joined = rows.repartition("region", "part").sortWithinPartitions("region", "part").mapInArrow(_join_regions, _ddl(_LINK))
     links = joined if links is None else joined.union(links)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("via"))
     ends = stored(ends.distinct(), "ngram-links")
     groups = connected_components(ends, ends, "node", "via").withColumnRenamed("component", "root")
-    rooted = described.drop("classes").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = described.join(groups, "node", "left")
+    return rooted.select("id", "key", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def similar_groups(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", region_shingles: int = REGION_SHINGLES
+) -> DataFrame:
+    """Groups of texts linked by a Jaccard similarity of at least 0.75 over five-word shingles.
+
+    Returns one row per document: ``id_column``, ``n_shingles`` and
+    ``component_id``, the least id that links lead to.  A text of one to four
+    words has its whole word sequence as its only shingle; a null text or one
+    without words has none and stays alone, as do documents in an empty or
+    one-row table.  Copies of one text always share a component.  Other
+    columns of ``docs`` are neither read nor returned.
+    """
+    rooted = _rooted(docs, id_column, text_column, region_shingles)
     first = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(first, "root", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")
     )
+
+
+def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The document with the lowest id of each group of similar texts, and all texts that are in no group.
+
+    Repeated rows of one id and text count once.  Different texts that share an
+    id, or have none, are documents of their own; one without an id is kept
+    only if no other of its group has one.  All columns are kept.
+    """
+    rooted = _rooted(docs, id_column, text_column, REGION_SHINGLES).where("root is not null")
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key"))["key"].alias("kept"))
+    copies = rooted.join(first, "root").where("key <> kept").select(F.col("key").alias("_key"))
+    rows = docs.dropDuplicates([id_column, text_column]).withColumn("_key", row_key(id_column, text_column))
+    return rows.join(copies, "_key", "left_anti").select(*docs.columns)

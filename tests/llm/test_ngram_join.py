@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from revue.llm import ngram_join
 from revue.llm.ngram_join import similar_groups
 
@@ -65,3 +66,20 @@ def test_empty_table_and_clashing_columns(spark):
     assert similar_groups(docs).collect() == []
     docs = spark.createDataFrame([(1, "a b", 5, "x"), (2, "A b", 6, "y")], "doc_id long, text string, node int, region string")
     assert sorted(tuple(r) for r in similar_groups(docs).collect()) == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
+    # made-up texts: two families of near copies and two texts of their own
+    base, other = [f"a{k}" for k in range(80)], [f"b{k}" for k in range(80)]
+    rows = [
+        (1, " ".join(base)), (5, edited(base, {3})), (5, "a clean text with an id that is taken"), (5, edited(other, {9})),
+        (7, " ".join(other)), (None, edited(base, {70})), (None, "a clean text without any id at all"),
+        (None, "a clean text without any id at all"), (None, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_group(spark, docs, "").collect()}
+    assert kept == {rows[0], rows[2], rows[3], rows[6], rows[8]}
+    for region_shingles in (4_000_000, 100):
+        groups = similar_groups(docs, region_shingles=region_shingles).collect()
+        found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in groups)
+        assert found == [(0, 0, 0), (0, 4, 0), (0, 4, 0), (0, 76, 1), (1, 76, 1), (5, 5, 5), (5, 76, 1), (5, 76, 5), (7, 76, 5)]
