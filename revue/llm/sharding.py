@@ -2,8 +2,8 @@
 
 Rows are ordered by a hash of their text, so equal texts lie together.
 Splitters come from a sample that prefers large rows and cut that order into
-many ranges of similar size.  A range that turns out overfull, as one text
-with very many copies makes it, is divided further by id.  Consecutive ranges
+many ranges of similar size.  A range that turns out overfull is divided
+further by text, and only a text whose copies alone overfill a range by id.  Consecutive ranges
 then fill the shards.  Everything is SQL functions, and only the tables of
 ranges are ever held in one place.
 """
@@ -35,7 +35,7 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
     Adds ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard);
     columns of these names in ``docs`` are replaced.  Shards differ in bytes by
     little more than a range or the largest row.  Copies of a text share a
-    shard unless their range had to be divided or lies on a shard's border.  Null
+    shard unless they alone hold more bytes than a range.  Null
     texts count as one text; every repeated row is kept; an empty table
     gives an empty result.
     """
@@ -55,14 +55,32 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
     part = range_index(F.col("key"), cuts)
     target = max(min(total // ranges, CELL_BYTES), 1)
     sizes = keys.groupBy(part.alias("part")).agg(F.sum("size").alias("bytes"))
-    overfull = {r["part"]: -(-r["bytes"] // target) for r in sizes.where(F.col("bytes") > 2 * target).collect()}
-    divide = F.create_map(*(F.lit(x) for pair in overfull.items() for x in pair)) if overfull else None
+    rest = {r["part"]: r["bytes"] for r in sizes.where(F.col("bytes") > 2 * target).collect()}
+    large = []
+    if rest:
+        within = keys.select(part.alias("part"), "key", "size").where(F.col("part").isin(list(rest)))
+        texts = within.groupBy("part", "key").agg(F.sum("size").alias("bytes"))
+        large = sorted(texts.where(F.col("bytes") > target).collect())
+    for r in large:
+        rest[r["part"]] -= r["bytes"]
+    # cells of an overfull range: first those of its small texts, then those of each large one
+    shared = {p: max(1, -(-size // target)) for p, size in rest.items()}
+    ends, first, count = dict(shared), {}, {}
+    for r in large:
+        first[r["key"]], count[r["key"]] = ends[r["part"]], -(-r["bytes"] // target)
+        ends[r["part"]] += count[r["key"]]
 
-    def cell(part, doc):
-        pieces = F.coalesce(F.try_element_at(divide, part), F.lit(1)) if overfull else F.lit(1)
-        return part.cast("long") * (1 << 32) + F.pmod(F.xxhash64(doc), pieces)
+    def found(table, value):
+        if not table:
+            return F.lit(None).cast("long")
+        return F.try_element_at(F.create_map(*(F.lit(x).cast("long") for pair in table.items() for x in pair)), value.cast("long"))
 
-    cells = keys.select(part.alias("part"), "doc_id", "size").groupBy(cell(F.col("part"), F.col("doc_id")).alias("cell"))
+    def cell(part, key, doc):
+        own = found(first, key) + F.pmod(F.xxhash64(doc), found(count, key))
+        return part.cast("long") * (1 << 32) + F.coalesce(own, F.pmod(F.xxhash64(key), F.coalesce(found(shared, part), F.lit(1))))
+
+    cells = keys.select(part.alias("part"), "key", "doc_id", "size")
+    cells = cells.groupBy(cell(F.col("part"), F.col("key"), F.col("doc_id")).alias("cell"))
     cells = cells.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("bytes").over(before), F.lit(0)) + F.col("bytes") / 2
@@ -75,7 +93,7 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
     # a written table has a known size, so the join moves no text while the table of cells is small
     cells = stored(cells, "shard-cells")
     placed = docs.withColumn("_key", key).withColumn("_part", range_index(F.col("_key"), cuts))
-    placed = placed.withColumn("_cell", cell(F.col("_part"), F.col("doc_id"))).join(cells, "_cell")
+    placed = placed.withColumn("_cell", cell(F.col("_part"), F.col("_key"), F.col("doc_id"))).join(cells, "_cell")
     order = Window.partitionBy("_cell").orderBy("_key", "doc_id")
     placed = placed.repartitionByRange("_cell").withColumn("slot", F.col("_first") + F.row_number().over(order) - 1)
     path = folder or run_folder(spark, "shards")

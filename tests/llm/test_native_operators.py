@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -21,6 +21,20 @@ def test_shards_hold_every_row_once_and_equal_bytes(spark):
     assert max(size.values()) - min(size.values()) < 0.05 * sum(size.values()) / 6 + 9008
 
 
+def test_a_text_with_many_copies_leaves_other_copies_together(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGES_PER_SHARD", 4)
+    rows = [(k, "the same text") for k in range(3000)] + [(10_000 + k, f"the text no. {k // 4}") for k in range(6000)]
+    got = sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == rows
+    places, size = {}, Counter()
+    for r in got:
+        places.setdefault(r.text, set()).add(r.shard)
+        size[r.shard] += len(r.text) + 8
+    assert len(places.pop("the same text")) > 1
+    assert {len(shards) for shards in places.values()} == {1}
+    assert max(size.values()) < 1.5 * sum(size.values()) / 8
+
+
 def test_no_rows_to_shard(spark):
     assert sharding.write_shards(spark.createDataFrame([], "doc_id long, text string"), 4).collect() == []
 
