@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import decontaminate, fingerprints, language, licenses, ngram_join, packing, quality, sharding, token_files, warc
+from revue.llm import (
+    decontaminate,
+    exact_copies,
+    fingerprints,
+    language,
+    licenses,
+    ngram_join,
+    packing,
+    quality,
+    sharding,
+    token_files,
+    warc,
+)
 from revue.llm.shared import stored
 from revue.llm.tokens import tokenizer_path
 from revue.sources.tables import read_table
@@ -129,3 +141,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all pages, as read back from the archives written for them."""
     records = warc.read_archives(*warc.write_archives(read_table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    marked = exact_copies.mark_copies(read_table(spark, folder, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
