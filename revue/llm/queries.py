@@ -18,6 +18,7 @@ from revue.llm import (
     licenses,
     ngram_join,
     packing,
+    periodic_runs,
     quality,
     sharding,
     token_files,
@@ -147,3 +148,23 @@ def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     marked = exact_copies.mark_copies(read_table(spark, folder, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``) its longest run, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # of equally long runs the first one, of these the one with the shortest period
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    best = F.array_max(order)
+    length, start, period = best["length"], -best["col2"], -best["col3"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

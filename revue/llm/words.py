@@ -65,9 +65,9 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         yield at, data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash per word, index of each document's first word, with the total last)."""
-    data = _LOWER[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(hash per word, index of each document's first word, with the total last); ``fold`` reads A-Z as a-z."""
+    data = _LOWER[data] if fold else data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = table[data]
     cut = np.zeros(len(data) + 1, bool)
