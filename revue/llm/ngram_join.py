@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revue.llm.shared import stored
+from revue.llm.shared import free_name, split_by_keys, stored
 from revue.llm.words import shingle_sets
 from revue.operators.graph import connected_components
 
@@ -187,11 +187,15 @@ def join_region(nodes: np.ndarray, sets: list[np.ndarray], joined: np.ndarray) -
     groups has at most one member there, and the other one is compared.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    every, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(ids, kind="stable")
-    holders = owner[order]
-    starts = np.searchsorted(ids[order], np.arange(len(every) + 1))
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable").astype(np.int32)
+    every = every[order]
+    fresh = np.concatenate(([True], every[1:] != every[:-1]))
+    starts = np.append(np.flatnonzero(fresh), len(every)).astype(np.int32)
+    ids = np.empty(len(every), np.int32)
+    ids[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del every, order, fresh
     ends = np.cumsum(sizes)
     group = np.arange(len(sets))
     if joined.any():
@@ -205,7 +209,7 @@ def join_region(nodes: np.ndarray, sets: list[np.ndarray], joined: np.ndarray) -
         own, a, count = own[count > 1], a[count > 1], count[count > 1]
         if not len(own):
             continue
-        at = np.repeat(a - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at = np.repeat(a - np.cumsum(count, dtype=np.int32) + count, count) + np.arange(count.sum(), dtype=np.int32)
         shared = np.bincount(holders[at], minlength=len(sets))
         met = np.unique(group[_similar(shared, sizes[k], sizes)])
         met = met[met != group[k]]
@@ -379,7 +383,8 @@ def _rooted(docs: DataFrame, id_column: str, text_column: str, region_shingles:
     if not large.isEmpty():
         parts, links = _split_large(large, texts, region_shingles)
         rows = rows.union(parts)
-    # both sides grow with the corpus, so neither is broadcast, whatever the size
+    # most texts are in no region and need not travel; both sides grow with the corpus, so neither is broadcast
+    texts, _ = split_by_keys(texts, "key", members.select("key"))
     rows = rows.join(texts.hint("merge"), "key").select("region", "part", "node", "joined", "text")
     joined = rows.repartition("region", "part").sortWithinPartitions("region", "part").mapInArrow(_join_regions, _ddl(_LINK))
     links = joined if links is None else joined.union(links)
@@ -417,8 +422,15 @@ def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id, or have none, are documents of their own; one without an id is kept
     only if no other of its group has one.  All columns are kept.
     """
-    rooted = _rooted(docs, id_column, text_column, REGION_SHINGLES).where("root is not null")
-    first = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key"))["key"].alias("kept"))
-    copies = rooted.join(first, "root").where("key <> kept").select(F.col("key").alias("_key"))
-    rows = docs.dropDuplicates([id_column, text_column]).withColumn("_key", row_key(id_column, text_column))
-    return rows.join(copies, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "key")
+    rooted = _rooted(docs, id_column, text_column, REGION_SHINGLES)
+    first = rooted.where("root is not null").groupBy("root")
+    first = first.agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key"))["key"].alias("kept"))
+    keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("root")).join(first, "root", "left")
+    goes = F.coalesce(F.col("key") != F.col("kept"), F.lit(False))
+    # keys of rows that go, or of which one stays; all other rows are never shuffled
+    doubtful = stored(keys.where((F.col("n") > 1) | goes).select(F.col("key").alias(key), goes.alias("goes")), "ngram-copies")
+    rows = docs.withColumn(key, row_key(id_column, text_column))
+    touched, clear = split_by_keys(rows, key, doubtful.select(key))
+    touched = touched.join(doubtful.where("goes").select(key), key, "left_anti").dropDuplicates([key])
+    return touched.select(*docs.columns).union(clear.select(*docs.columns))

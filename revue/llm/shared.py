@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from revue.session import run_folder
 
+#: Most bits in a table of marked keys, which is broadcast: 128 MB.
+MARK_BITS = 1 << 30
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
@@ -50,3 +53,29 @@ def range_index(value: Column, splitters: list) -> Column:
             (at + step <= len(splitters)) & (F.get(table, at + step - 1) <= value), at + step
         ).otherwise(at),
     )
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``rows`` has a column of that name."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def split_by_keys(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose hash in ``column`` may be among ``keys``, rows for which it is not), without a shuffle.
+
+    ``keys`` has the same column.  They are marked in a table of bits, 16 or
+    more for each up to a fixed size, so the first part holds few others; it
+    grows beyond that size, but never misses one.
+    """
+    bits = min(MARK_BITS, max(1 << 15, 1 << (16 * keys.count()).bit_length()))
+    names, number, marks = rows.columns, free_name(rows, "part"), free_name(rows, "marks")
+    part, at = F.expr(f"pmod(`{column}`, {bits}L) div 32768"), F.expr(f"pmod(`{column}`, 32768L)")
+    table = keys.groupBy(part.alias(number)).agg(F.bitmap_construct_agg(at).alias(marks))
+    # the byte that holds the key's bit
+    byte = F.conv(F.hex(F.substring(marks, (at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    joined = rows.withColumn(number, part).join(F.broadcast(table), number, "left")
+    return joined.where(marked).select(*names), joined.where(~marked).select(*names)

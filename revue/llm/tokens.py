@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a worker keeps: the first it meets, so nearly all frequent ones.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 150_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

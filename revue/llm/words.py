@@ -14,8 +14,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Documents hashed at a time: keeps the scratch arrays within the CPU caches and memory small.
+#: Documents hashed at a time, and their bytes if there is more than one: keeps scratch arrays small.
 SLICE_ROWS = 200
+SLICE_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -62,7 +63,11 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         body = part.buffers()[2]
         data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.empty(0, np.uint8)
-        yield at, data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        first = 0
+        while first < len(part):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+            yield at + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            first = last
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
