@@ -24,31 +24,36 @@ from revue.llm import (
     token_files,
     warc,
 )
-from revue.llm.shared import stored
+from revue.llm.shared import limit_batches, stored
 from revue.llm.tokens import tokenizer_path
 from revue.sources.tables import read_table
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    limit_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and the group of similar texts that it belongs to."""
-    return ngram_join.similar_groups(read_table(spark, folder, "documents"))
+    return ngram_join.similar_groups(_documents(spark, folder))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in 2048-token training sequences."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+    pieces = packing.token_pieces(_documents(spark, folder), tokenizer_path("word_bpe_49k.json"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as read back from the token files written for the corpus."""
-    written = token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    written = token_files.write_token_files(_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))
     return token_files.read_token_files(*written).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes, as read back from the shards."""
-    return sharding.write_shards(read_table(spark, folder, "documents")).select(
+    return sharding.write_shards(_documents(spark, folder)).select(
         "doc_id",
         sharding.row_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
@@ -61,7 +66,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies inside benchmark passages, and of which items."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = _documents(spark, folder).select("doc_id", "text")
     found = decontaminate.find_matches(docs, read_table(spark, folder, "benchmark"))
     items = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m["item_id"]), lambda i: i.isNotNull())))
     hit = decontaminate.hit_words(F.col("matches"))
@@ -77,7 +82,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """License notices of each document: exact phrases, and the labels of all signatures."""
-    found = licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = licenses.scan(_documents(spark, folder).select("doc_id", "text"))
 
     def labels(*arrays):
         return F.array_sort(F.array_distinct(F.flatten(F.array(*(F.transform(a, lambda d: d["label"]) for a in arrays)))))
@@ -98,14 +103,14 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight and whether the draw keeps it."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = _documents(spark, folder).select("doc_id", "text")
     chosen = quality.resample(docs, read_table(spark, folder, "labels"))
     return chosen.select("doc_id", "log_weight", "draw", "kept")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edit whose later half comes from the next document."""
-    docs = fingerprints.with_next_text(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = fingerprints.with_next_text(_documents(spark, folder).select("doc_id", "text"))
     text = F.coalesce("text", F.lit(""))
     half = F.floor(F.length(text) / 2).cast("int")
     edited = F.concat(F.left(text, F.length(text) - half), F.left("next_text", half))
@@ -131,7 +136,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document, learned from three quarters of them."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     dictionaries = language.learn_dictionaries(docs.where(~held_out).select("doc_id", "text", "lang"))
     found = language.identify(docs.select("doc_id", "text"), dictionaries)
@@ -146,7 +151,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
-    marked = exact_copies.mark_copies(read_table(spark, folder, "documents"))
+    marked = exact_copies.mark_copies(_documents(spark, folder))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -13,6 +13,17 @@ from revue.session import run_folder
 MARK_BITS = 1 << 30
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let rows travel to Python a thousand at a time instead of Spark's ten thousand.
+
+    Texts are long: ten thousand of them fill tens of megabytes in several
+    buffers of each running task.  A session with a number of its own keeps it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
