@@ -41,6 +41,16 @@ def decimal_value(text: Column) -> Column:
     return F.when(is_decimal(text), text.try_cast("decimal(38,10)"))
 
 
+def is_whole(text: Column) -> Column:
+    """Whether a cell that holds a decimal number holds a whole one, judged by its digits, so never rounded."""
+    digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL_PATTERN, 1), r"\.0*$|(\.[0-9]*?)0+$", "$1")
+    places = F.length(F.regexp_extract(digits, r"\.([0-9]*)$", 1))
+    zeros = F.length(F.regexp_extract(digits, r"(0*)$", 1))
+    power = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("decimal(38,0)")
+    shift = F.coalesce(power, F.lit(0)) - places
+    return digits.rlike(r"^[0.]*$") | (shift >= 0) | ((places == 0) & (shift + zeros >= 0))
+
+
 def truncated_int(text: Column) -> Column:
     """Cell text read as a decimal number and truncated toward zero to INT; NULL otherwise.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revue.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
-from revue.sinks.tables import LoadTable
+from revue.sinks.tables import LOAD_COLUMN, LoadTable
 
 # Stored beside each row: the stream position it came from (NULL for file loads).
 POSITION_COLUMNS = [T.StructField("_shard", T.StringType()), T.StructField("_seq", T.LongType())]
@@ -32,25 +32,26 @@ class RelationalTable(LoadTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_SCHEMA)
 
-    def append(self, rows: DataFrame, load: str, known_empty: bool | None = None) -> bool:
+    def append(self, rows: DataFrame, load: str) -> bool:
         """Append ``rows`` as load ``load``; an empty load writes nothing. Returns whether it wrote.
 
         When ``rows`` has ``shard`` and ``seq`` columns they are kept as the
         rows' stream position.
         """
-        empty = rows.isEmpty() if known_empty is None else known_empty
-        if empty:
-            return False
+        self.write_load(self._stored_form(rows), load)
+        return not self.read_all().where(F.col(LOAD_COLUMN) == load).isEmpty()
+
+    def append_loads(self, rows: DataFrame) -> None:
+        """Append rows of many loads at once, each named in column ``_load``."""
+        self.write_loads(self._stored_form(rows, LOAD_COLUMN))
+
+    def _stored_form(self, rows: DataFrame, *keep: str) -> DataFrame:
         has_position = "shard" in rows.columns and "seq" in rows.columns
         position = [
             (F.col("shard") if has_position else F.lit(None)).cast("string").alias("_shard"),
             (F.col("seq") if has_position else F.lit(None)).cast("long").alias("_seq"),
         ]
-        stored = rows.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields], *position
-        )
-        self.write_load(stored, load)
-        return True
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields], *position, *keep)
 
     def rows(self) -> DataFrame:
         """The table's review rows, in table order."""

@@ -36,13 +36,18 @@ class LoadTable:
             return None
 
     def exists(self) -> bool:
-        return self._stored() is not None
+        """Whether any load has been written."""
+        stored = self._stored()
+        return stored is not None and not stored.isEmpty()
 
     def write_load(self, df: DataFrame, load: str) -> None:
-        """Replace partition ``load`` with ``df`` (callers skip empty loads)."""
+        """Replace partition ``load`` with ``df``; without rows nothing changes."""
+        self.write_loads(df.withColumn(LOAD_COLUMN, F.lit(load)))
+
+    def write_loads(self, df: DataFrame) -> None:
+        """Replace each load that ``df`` names in its column ``_load`` by the rows that name it."""
         (
-            df.withColumn(LOAD_COLUMN, F.lit(load))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.by, LOAD_COLUMN)
             .parquet(self.path)
