@@ -51,27 +51,25 @@ class HourlyArrivals:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id:012d}"
-        fresh = self.taken.fresh(batch, load).persist()
-        try:
-            self._count(fresh, load)
-            self.taken.note(fresh, load)
-        finally:
-            fresh.unpersist()
-
-    def _count(self, fresh: DataFrame, load: str) -> None:
-        parsed = parse_records(fresh).select(
+        parsed = parse_records(self.taken.fresh(batch, batch_id)).select(
             F.window("arrival_ts", self.width).start.alias("window_start"),
             "shard",
+            "seq",
             "good",
             F.when(F.col("good"), R.field_text(F.col("doc"), "id")).alias("id"),
-        )
+        ).persist()
+        try:
+            self._count(parsed, load)
+            self.taken.note(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _count(self, parsed: DataFrame, load: str) -> None:
         counts = parsed.groupBy("window_start", "shard").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if("good").alias("good"),
             F.count_if(~F.col("good")).alias("bad"),
         )
-        if counts.isEmpty():
-            return
         self.counts.write_load(counts, load)
         ids = parsed.filter(F.col("id").isNotNull()).select("window_start", "shard", "id").distinct()
         self.keys.write_load(ids, load)
