@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from revue.plans.reports import current_reviews
 from revue.schema import INT_COLUMNS, REVIEW_COLUMNS
 from revue.session import run_folder
 from revue.sinks.relational import RelationalTable
+from revue.sinks.versions import VersionedTable
 from revue.sources.tables import read_table
 
 KEY = ["id", "reviewId"]
@@ -36,13 +38,18 @@ def clean_rows(rows: DataFrame) -> DataFrame:
 def review_table_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """The relational table rewritten in plain form without repeated rows.
 
-    The cleaned rows replace the table: they are written as a new table
-    folder first and read back, so readers never see a half-written table.
+    The cleaned rows become the table's next version, so readers never see
+    a half-written one.
     """
-    cleaned = clean_rows(read_table(spark, folder, "review_rows"))
-    table = RelationalTable(spark, os.path.join(run_folder(spark, "cleanup"), "relational"))
-    table.append(cleaned, "cleaned")
-    return table.rows()
+    return _replaced(spark, folder, "review_rows", clean_rows)
+
+
+def _replaced(spark: SparkSession, folder: str, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored table after ``change`` replaced its rows in one step."""
+    table = VersionedTable(spark, os.path.join(run_folder(spark, name), "relational"))
+    table.adopt(read_table(spark, folder, name))
+    table.replace(change(table.read()))
+    return table.read()
 
 
 def _greatest_per_key(rows: DataFrame) -> DataFrame:
@@ -60,17 +67,16 @@ def _greatest_per_key(rows: DataFrame) -> DataFrame:
 def relational_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table merged with the current streamed reviews by review key, the stream winning.
 
-    The merge is an anti-join plus a union, written as a new table folder
-    (a whole-table swap), so rerunning it with the same stream gives the
-    same table.
+    The merge is an anti-join plus a union and replaces the table in one
+    step, so rerunning it with the same stream gives the same table.
     """
-    old = _greatest_per_key(clean_rows(read_table(spark, folder, "review_rows")))
     new = current_reviews(spark, folder).select(*REVIEW_COLUMNS)
-    kept = old.join(new.select(*KEY), KEY, "left_anti")
-    merged = new.withColumn("source", F.lit("stream")).unionByName(kept.withColumn("source", F.lit("table")))
-    out = os.path.join(run_folder(spark, "upsert"), "relational")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*REVIEW_COLUMNS, "source")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        kept = _greatest_per_key(clean_rows(rows)).join(new.select(*KEY), KEY, "left_anti")
+        return new.withColumn("source", F.lit("stream")).unionByName(kept.withColumn("source", F.lit("table")))
+
+    return _replaced(spark, folder, "review_rows", merged).select(*REVIEW_COLUMNS, "source")
 
 
 def relational_dedup_by_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,15 +84,16 @@ def relational_dedup_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows of one stream position come from one record, so the earliest
     appended stays (ties to the smallest row).  Rows loaded from files have
-    no position and all stay.  The result is written as a new table folder.
+    no position and all stay.  The result replaces the table in one step.
     """
-    rows = read_table(spark, folder, "appended_rows")
     positioned = F.col("shard").isNotNull() & F.col("seq").isNotNull()
-    earliest = F.min(F.struct(F.col("appended_at").alias("first_at"), *rows.columns)).alias("r")
-    once = rows.filter(positioned).groupBy("shard", "seq").agg(earliest).select(*[f"r.{c}" for c in rows.columns])
-    out = os.path.join(run_folder(spark, "dedup"), "relational")
-    once.unionByName(rows.filter(~positioned)).write.parquet(out)
-    return spark.read.parquet(out)
+
+    def once(rows: DataFrame) -> DataFrame:
+        earliest = F.min(F.struct(F.col("appended_at").alias("first_at"), *rows.columns)).alias("r")
+        first = rows.filter(positioned).groupBy("shard", "seq").agg(earliest).select(*[f"r.{c}" for c in rows.columns])
+        return first.unionByName(rows.filter(~positioned))
+
+    return _replaced(spark, folder, "appended_rows", once)
 
 
 def latest_landed(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
