@@ -2,8 +2,8 @@
 
 Each slice of the corpus gets a suffix array over its words, sorted by as many
 words as a window has.  Every suffix of every benchmark item is looked up
-there by binary search, which gives all places of its window; places that
-follow one another are joined into the longest verbatim match.  Documents
+there by binary search, which gives all places of its window; windows that
+follow one another in both texts are joined into one verbatim match.  Documents
 never leave their task, so copies and frequent passages cost no shuffle.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +28,25 @@ _MATCHES = "array<struct<item_id: string, start: long, item_start: long, length:
 
 
 class _Suffixes:
-    """All suffixes of benchmark items that start a window, as rows of word hashes."""
+    """The different windows of benchmark items as rows of word hashes, and where each item has them."""
 
     def __init__(self, items: list[tuple[str | None, np.ndarray]]):
         self.names = [name for name, _ in items]
-        rows, depth, item, start = [], [], [], []
-        for k, (_, words) in enumerate(items):
+        rows = [np.empty((0, WINDOW + 1), np.uint64)]
+        for _, words in items:
             size = min(WINDOW, len(words))
-            for at in range(len(words) - size + 1 if size else 0):
-                rows.append(np.pad(words[at : at + size], (0, WINDOW - size)))
-                depth.append(size)
-                item.append(k)
-                start.append(at)
-        self.words = np.array(rows, np.uint64).reshape(-1, WINDOW)
-        self.depth, self.item, self.start = (np.array(x, np.int64) for x in (depth, item, start))
+            starts = np.arange(len(words) - size + 1 if size else 0)
+            padded = np.append(words, np.zeros(WINDOW, np.uint64))
+            own = [padded[starts + k] if k < size else np.zeros(len(starts), np.uint64) for k in range(WINDOW)]
+            rows.append(np.stack([*own, np.full(len(starts), size, np.uint64)], axis=1))
+        table, window = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
+        self.words, self.depth = table[:, :WINDOW], table[:, WINDOW].astype(np.int64)
+        #: per item the numbers of its windows in order, and per window the items that hold it with its first place there
+        self.windows = [w.tolist() for w in np.split(window.reshape(-1), np.cumsum([len(r) for r in rows[1:-1]]))] if items else []
+        self.holders: list[dict[int, int]] = [{} for _ in range(len(table))]
+        for item, windows in enumerate(self.windows):
+            for start, w in enumerate(windows):
+                self.holders[w].setdefault(item, start)
         # suffixes of the corpus that start with none of these words pairs can't match
         pair = self.words[:, 0] + np.where(self.depth > 1, self.words[:, 1] * np.uint64(3), np.uint64(0))
         self.pairs = np.zeros(1 << 20, bool)
@@ -89,26 +93,31 @@ def _runs(suffixes: _Suffixes, words: np.ndarray, first: np.ndarray) -> Iterator
     order = np.lexsort(table.T[::-1])
     table, at = table[order], at[order]
     low, high = suffixes.search(table)
-    rows = sorted(
-        (int(d), int(suffixes.item[s]), int(p - suffixes.start[s]), int(p), int(suffixes.depth[s]))
-        for s in np.flatnonzero(high > low)
-        for p in at[low[s] : high[s]]
-        for d in [np.searchsorted(first, p, "right") - 1]
-    )
-    # windows of one item at the same shift that follow one another are parts of one match
-    for (d, item, shift), group in groupby(rows, key=lambda r: r[:3]):
-        begin = end = None
-        for *_, p, size in group:
-            if begin is not None and p > last + 1:
-                yield d, _match(suffixes, item, begin, end, shift, first[d])
-                begin = None
-            begin = p if begin is None else begin
-            last, end = p, p + size
-        yield d, _match(suffixes, item, begin, end, shift, first[d])
-
-
-def _match(suffixes: _Suffixes, item: int, begin: int, end: int, shift: int, first: int) -> dict:
-    return {"item_id": suffixes.names[item], "start": begin - int(first), "item_start": begin - shift, "length": end - begin}
+    found = np.flatnonzero(high > low)
+    places = np.concatenate([at[low[w] : high[w]] for w in found] or [at[:0]])
+    windows = np.repeat(found, (high - low)[found])
+    order = np.argsort(places, kind="stable")
+    places, windows = places[order], windows[order]
+    docs = np.searchsorted(first, places, "right") - 1
+    # [document, item, first place, last place, item's place there, end] of the match that each item is in
+    open_: dict[int, list[int]] = {}
+    for d, p, w in zip(docs.tolist(), places.tolist(), windows.tolist()):
+        end = p + int(suffixes.depth[w])
+        for item, start in suffixes.holders[w].items():
+            match, own = open_.get(item), suffixes.windows[item]
+            if match and match[0] == d and match[3] == p - 1 and match[4] + 1 < len(own) and own[match[4] + 1] == w:
+                match[3:] = p, match[4] + 1, end
+                continue
+            if match:
+                yield match[0], _match(suffixes, match, first)
+            open_[item] = [d, item, p, p, start, end]
+    for match in open_.values():
+        yield match[0], _match(suffixes, match, first)
+
+
+def _match(suffixes: _Suffixes, match: list[int], first: np.ndarray) -> dict:
+    d, item, begin, last, place, end = match
+    return {"item_id": suffixes.names[item], "start": begin - int(first[d]), "item_start": place - (last - begin), "length": end - begin}
 
 
 def _search(suffixes: _Suffixes, text_column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +172,8 @@ def find_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     A match is ``item_id``, ``start`` in the document, ``item_start`` and
     ``length``, all in words, and at least ten words long, or a whole item of fewer.  Words are
     runs of ASCII letters, digits and non-ASCII characters, A-Z read as a-z.
-    Null, empty and wordless texts and items match nothing; repeated items
+    Where an item repeats itself, its first fitting place counts.  Null, empty
+    and wordless texts and items match nothing; repeated items
     each match; without items no document has a match.  Columns of ``docs``
     named ``n_words`` or ``matches`` are replaced.
     """

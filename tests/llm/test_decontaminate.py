@@ -70,3 +70,12 @@ def test_longest_match_and_its_places(spark):
     assert clean_documents(docs, items).collect() == []
     assert clean_documents(docs, items.limit(0)).count() == 1
     assert clean_documents(docs.limit(0), items).count() == 0
+
+
+def test_repetitive_texts_take_no_longer(spark):
+    # made-up passages that repeat one word
+    docs = spark.createDataFrame([(1, "again " * 20_000), (2, "again " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "again " * 2_000), ("b", "once " + "again " * 12)], "item_id string, text string")
+    rows = {r.doc_id: r for r in find_matches(docs, items).withColumn("hit", hit_words(F.col("matches"))).collect()}
+    assert rows[1].hit == 20_000 and {m.item_id for m in rows[1].matches} == {"a", "b"} and not rows[2].matches
+    assert max(m.length for m in rows[1].matches) == 2_000
