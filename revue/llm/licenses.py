@@ -26,7 +26,8 @@ PHRASES = {
 
 #: Families: label, keyword, and how their name reads.
 _FAMILIES = [
-    ("mit", "mit", "mit|expat"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
@@ -36,12 +37,14 @@ _FAMILIES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "unlicense"),
     ("bsl-1", "boost", "boost software"),
+    ("bsl-1", "bsl", "bsl 1(?: 0)?"),
     ("postgresql", "postgresql", "postgresql"),
     ("artistic", "artistic", "(?:perl )?artistic"),
     ("ofl", "open font", "(?:sil )?open font"),
+    ("ofl", "ofl", "ofl(?: 1 1)?"),
     ("psf", "python", "python software foundation"),
 ]
-#: Families with versions: label, keyword, name, versions.
+#: Families with versions: label, which is also their short name, keyword, name, versions.
 _VERSIONED = [
     ("apache", "apache", "apache(?: software)?", ("1", "1 1", "2")),
     ("gpl", "general public", "(?:gnu )?general public", ("1", "2", "3")),
@@ -57,6 +60,18 @@ _CREATIVE = {
     "by-nc": "attribution noncommercial", "by-nc-sa": "attribution noncommercial sharealike",
     "by-nc-nd": "attribution noncommercial noderivatives",
 }
+#: Sentences of the licenses themselves: label, keyword, words.
+_BODIES = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "neither the name", r"neither the name of (?:[^ ]+ ){1,15}may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "as is without", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+]
+#: What follows a version when later ones are allowed too.
+_LATER = "(?: or later| or newer| or any later version| or at your option any later version)"
 #: How notices name a license, from the surest wording to the loosest, with the trust in each.
 _WORDINGS = [
     ("spdx license identifier {0}", 1.0),
@@ -81,7 +96,21 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
         out.append((keyword, plain, label, 10 * (steps - k), trust))
         for version in versions:
             exact = rf"{plain} (?:version |v)?{version}(?: 0)?(?! \d)"
-            out.append((keyword, exact, f"{label}-{version.replace(' ', '.')}", 10 * (steps - k) + 5, trust))
+            number = f"{label}-{version.replace(' ', '.')}"
+            out.append((keyword, exact, number, 10 * (steps - k) + 5, trust))
+            out.append((keyword, exact.removesuffix(r"(?! \d)") + _LATER, f"{number}-or-later", 10 * (steps - k) + 6, trust))
+    for label, keyword, name, versions in _VERSIONED:
+        # "apache 2" alone may be anything, the other short names are licenses
+        before = "spdx license identifier " if label == "apache" else "(?:spdx license identifier )?"
+        for version in versions:
+            number, short = f"{label}-{version.replace(' ', '.')}", f"{before}{label} ?(?:version |v)?{version}(?: 0)?"
+            own = f"{name} licen[cs]e as published by the free software foundation (?:either )?version {version}(?: 0)? of the licen[cs]e"
+            out.append((label, rf"{short}(?: only)?(?! \d)", number, 50, 0.9))
+            out.append((label, short + _LATER, f"{number}-or-later", 51, 0.9))
+            if keyword == "general public":
+                out.append(("free software foundation", own, number, 50, 1.0))
+                out.append(("free software foundation", own + _LATER, f"{number}-or-later", 51, 1.0))
+    out += [(keyword, body, label, 50, 1.0) for label, keyword, body in _BODIES]
     for (code, name), version in product(_CREATIVE.items(), ("", "1", "2", "2 5", "3", "4")):
         number = rf" {version}(?: 0)?(?! \d)" if version else ""
         label = f"cc-{code}" + (f"-{version.replace(' ', '.')}" if version else "")
@@ -94,7 +123,7 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
 
 #: Texts without any of these hold no signature.
 _GATE = (
-    rf"(?i)licen[cs]e|spdx|public{_SEPARATORS}+domain|creative{_SEPARATORS}+commons"
+    rf"(?i)licen[cs]e|spdx|gpl|hereby{_SEPARATORS}+granted|binary{_SEPARATORS}+forms|unencumbered|public{_SEPARATORS}+domain|creative{_SEPARATORS}+commons"
     rf"|(?<!{_WORD[:-1]})cc{_SEPARATORS}+by(?!{_WORD[:-1]})"
 )
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
