@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Raw text in each language's dictionary, in bytes: the bound of the training sample.
 DICTIONARY_BYTES = 64 << 10
-#: Labelled documents drawn for each language, on average.
+#: Labelled texts drawn for each language, on average, and the characters that each one gives.
 DRAWN = 400
+PIECE_CHARS = 1000
 #: Text compressed at a time: short enough for the dictionary to matter in every block.
 BLOCK_BYTES = 4 << 10
 LEVEL = 5
@@ -36,20 +37,26 @@ def plain_bytes(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Per value of ``lang`` a dictionary from a drawn sample of its documents' texts.
+    """Per value of ``lang`` a dictionary from pieces of a drawn sample of its different texts.
 
-    Rows without language or text teach nothing.  The draw depends on ``doc_id`` alone.
+    ``DRAWN``, ``PIECE_CHARS`` and ``DICTIONARY_BYTES`` bound the sample.  The
+    draw and the place of the piece depend on the text alone, so copies count
+    once and any part of a text may be learned.  Rows without language or text
+    teach nothing.
     """
     labelled = labelled.where("lang is not null and length(text) > 0")
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
     chance = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, DRAWN / n))))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.where(draw < F.element_at(chance, F.col("lang"))).select("lang", "doc_id", F.left("text", F.lit(4000)).alias("text"))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - PIECE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    sample = labelled.where(draw < F.element_at(chance, F.col("lang")))
+    sample = sample.select("lang", "hash", F.substring("text", start, F.lit(PIECE_CHARS)).alias("piece")).distinct()
     texts: dict[str, list[bytes]] = {}
-    for row in sample.orderBy("lang", F.xxhash64("doc_id")).collect():
-        texts.setdefault(row["lang"], []).append(plain_bytes(row["text"]))
+    for row in sample.orderBy("lang", F.xxhash64("hash", F.lit("order"))).collect():
+        texts.setdefault(row["lang"], []).append(plain_bytes(row["piece"]))
     return {lang: b"\n".join(parts)[:DICTIONARY_BYTES] for lang, parts in sorted(texts.items())}
 
 

@@ -46,3 +46,13 @@ def test_the_draw_has_the_size_that_labels_give(spark):
     assert quality.resample(docs.limit(0), labels).collect() == []
     unlabelled = quality.resample(docs, labels.limit(0)).collect()
     assert sum(r.kept for r in unlabelled) == 101
+
+
+def test_a_language_that_shows_late_in_the_text_is_learned(spark):
+    # made-up texts: the same long beginning, then words of one language; copies count once
+    start = "lorem ipsum dolor sit amet " * 200
+    words = {"en": "the house where they would rather have been thinking ", "de": "das Haus wo sie lieber gedacht hätten und schliefen "}
+    rows = [(k, f"{start}{words[lang] * 300}{k // 4}", lang) for k, lang in enumerate(["en", "de"] * 40)]
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, words["en"] * 3), (2, words["de"] * 3)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, known).collect()} == {1: "en", 2: "de"}
