@@ -32,8 +32,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Envelopes plus ``text``, ``doc`` (map<string, variant>), ``reason`` and ``good``.
 
     The text is decoded and the JSON parsed exactly once per record; the
-    reason and every later projection read the parsed map.
+    reason and every later projection read the parsed map.  The session is
+    set to read nested objects that repeat a key, of which the last one counts.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     decoded = materialize(records, "text", R.decode_utf8(F.col("value")))
     parsed = materialize(decoded, "doc", R.parse_document(F.col("text")))
     return parsed.withColumn(

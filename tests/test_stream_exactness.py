@@ -61,6 +61,7 @@ def test_long_chain_is_one_component(spark):
     [
         ('{"id":"a"}', None), (' {"id":"a"} ', None), ('{"id":"a"}]', "malformed"), ('{"id":"a"}] junk', "malformed"),
         ("{'id':'a'}", "malformed"), ('{"id":"a"} {"id":"b"}', "malformed"), ('["a"]', "not_object"), ("", "empty"),
+        ('{"id":"a","o":{"x":1,"x":2}}', None), ('{"id":"a","id":"b"}', "duplicate_key"),
     ],
 )
 def test_only_one_complete_object_is_good(spark, value, reason):
