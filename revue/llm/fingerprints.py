@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revue.llm.shared import range_index
+from revue.llm.shared import range_index, set_aside
 
 #: 64-bit hashes for a paragraph; each gives eight lanes, one a byte.
 WORDS = 16
@@ -98,7 +98,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     crosses over to another.  Rows without an id come first; of rows that share an
     id, the order follows their text.
     """
-    docs = docs.drop("next_text")
+    docs, named = set_aside(docs.drop("next_text"), "_range", "_first", "_following", "_next")
     n, tasks = docs.count(), 8 * docs.sparkSession.sparkContext.defaultParallelism
     ranges = min(MOST_RANGES, max(n // ORDERED_ROWS, min(n // 50, tasks))) + 1
     cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges).alias("at"))
@@ -114,6 +114,5 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     following = firsts.select("_range", F.coalesce(F.lead("_first").over(order), start).alias("_following"))
     within = Window.partitionBy("_range").orderBy("doc_id", F.coalesce("text", F.lit("")))
     ranged = ranged.withColumn("_next", F.lead(F.coalesce("text", F.lit(""))).over(within))
-    return ranged.join(following, "_range").select(
-        *docs.columns, F.coalesce("_next", "_following").alias("next_text")
-    )
+    joined = ranged.join(following, "_range")
+    return named(joined.select(*docs.columns, F.coalesce("_next", "_following").alias("next_text")))

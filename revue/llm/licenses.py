@@ -14,6 +14,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revue.llm.shared import set_aside
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -158,7 +160,7 @@ def scan(docs: DataFrame) -> DataFrame:
     non-ASCII characters, A-Z read as a-z.  Null, empty and wordless texts have no words and no
     detections.  Columns of these names are replaced.
     """
-    docs = docs.drop("n_words", "phrases", "detections")
+    docs, named = set_aside(docs.drop("n_words", "phrases", "detections"), "_words", "_all")
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, _UPPER, _LOWER)
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, f"{_SEPARATORS}+", " ")), F.lit(" "))
@@ -190,4 +192,4 @@ def scan(docs: DataFrame) -> DataFrame:
         return inside & ((other["priority"] > d["priority"]) | ((other["priority"] == d["priority"]) & wider))
 
     kept = F.filter("_all", lambda d: ~F.exists("_all", lambda other: covered(d, other)))
-    return read.withColumn("detections", kept).select(*docs.columns, "n_words", "phrases", "detections")
+    return named(read.withColumn("detections", kept).select(*docs.columns, "n_words", "phrases", "detections"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revue.llm.shared import stored
+from revue.llm.shared import set_aside, stored
 from revue.llm.tokens import encoder
 
 #: Pieces of one length that one task numbers at a time.
@@ -139,7 +139,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order:
     too, and sequences have no gaps.  Other columns are kept; ones already
     named ``sequence_id`` or ``offset`` are replaced.  An empty table stays empty.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "packing-pieces")
+    pieces, named = set_aside(pieces.drop("sequence_id", "offset"), "_length", "_part", "_n", "_before", "_within", "_rank")
+    pieces = stored(pieces, "packing-pieces")
     names = pieces.columns
     spread = int(pieces.count() // RANKED_PIECES) + 1
     pieces = pieces.select(
@@ -153,4 +154,5 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order:
     ranked = pieces.withColumn("_within", within).join(parts.drop("_n"), ["_length", "_part"])
     ranked = ranked.select(*names, "_length", (F.col("_before") + F.col("_within") - 1).alias("_rank"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name in names)
-    return ranked.mapInArrow(partial(_place, plan(counts, capacity), len(names)), f"{schema}, sequence_id long, offset long")
+    place = partial(_place, plan(counts, capacity), len(names))
+    return named(ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revue.llm.shared import range_index, stored
+from revue.llm.shared import range_index, set_aside, stored
 from revue.session import run_folder
 
 #: Ranges for each shard; a shard's size is off by at most about one of them.
@@ -40,7 +40,7 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
     gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
+    docs, named = set_aside(docs.drop("shard", "slot"), "_key", "_part", "_cell", "_first")
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     keys = stored(docs.select("doc_id", key.alias("key"), row_size().alias("size")), "shard-keys")
 
@@ -97,6 +97,6 @@ def write_shards(docs: DataFrame, shards: int = 24, folder: str | None = None) -
     order = Window.partitionBy("_cell").orderBy("_key", "doc_id")
     placed = placed.repartitionByRange("_cell").withColumn("slot", F.col("_first") + F.row_number().over(order) - 1)
     path = folder or run_folder(spark, "shards")
-    placed = placed.select(*docs.columns, "slot", "shard")
+    placed = named(placed.select(*docs.columns, "slot", "shard"))
     placed.write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,12 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(rows: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` without columns of these names, which go by others meanwhile, and a function that gives them back."""
+    other = {c: free_name(rows, c) for c in rows.columns if c.lower() in names}
+    return rows.withColumnsRenamed(other), lambda result: result.withColumnsRenamed({new: old for old, new in other.items()})
+
+
 def split_by_keys(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows whose hash in ``column`` may be among ``keys``, rows for which it is not), without a shuffle.
 

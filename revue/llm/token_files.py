@@ -41,6 +41,8 @@ class _Sequences:
         self.count = 0
 
     def add(self, ids: np.ndarray) -> None:
+        if len(ids) and ids.max() > np.iinfo(self.type).max:
+            raise ValueError(f"token id {ids.max()} needs more than {self.type.itemsize} bytes")
         self.waiting.append(ids.astype(self.type))
         self.count += len(ids)
         if self.count >= BATCH * self.length:
