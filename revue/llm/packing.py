@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.llm.shared import set_aside, stored
-from revue.llm.tokens import encoder
+from revue.llm.tokens import KEPT_WORDS, encoder
 
 #: Pieces of one length that one task numbers at a time.
 RANKED_PIECES = 50_000
 
 
-def _cut(path: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = encoder(path)
+def _cut(path: str, capacity: int, kept_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encode = encoder(path, kept_words)
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1)
         for at in range(0, len(ids), 500):
@@ -44,15 +44,16 @@ def _cut(path: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Whole texts as token ids plus the end id 0, cut where longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
     before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).  A null
-    or empty text is the end id alone.
+    or empty text is the end id alone.  Tasks remember the ids of ``kept_words`` words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInArrow(partial(_cut, tokenizer, capacity), "doc_id long, piece int, start long, length long, ids binary")
+    cut = partial(_cut, tokenizer, capacity, kept_words)
+    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fill(left: np.ndarray, capacity: int, exchange: bool = True) -> Counter:

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a worker keeps: the first it meets, so nearly all frequent ones.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 700_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,8 +37,9 @@ def _byte_letters() -> dict[int, str]:
 class _Words(dict):
     """Ids of a word with the blank before it; None where the blank may belong to a longer run of white space."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, kept: int):
         super().__init__()
+        self.kept = kept
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = tokenizer.model.tokenize
@@ -58,7 +59,7 @@ class _Words(dict):
         found = self.parts.get(text)
         if found is None:
             found = self.ids(text)
-            if len(self.parts) < KEPT_WORDS:
+            if len(self.parts) < self.kept:
                 self.parts[text] = found
         return found
 
@@ -81,13 +82,13 @@ class _Words(dict):
             first, *rest = word.split("\n")
             lines = [self.line(first, self.blank), *(self.line(x, "") for x in rest)]
             ids = self.encode(f" {word}") if None in lines else self.newline.join(lines)
-        if len(self) < KEPT_WORDS:
+        if len(self) < self.kept:
             self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> Callable[[str], bytes]:
+def encoder(path: str, kept: int = KEPT_WORDS) -> Callable[[str], bytes]:
     """A function from text to its ids, little-endian unsigned 32-bit, without special tokens.
 
     Gives what the tokenizer gives for the whole text; strings of special
@@ -97,7 +98,7 @@ def encoder(path: str) -> Callable[[str], bytes]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    words = _Words(tokenizer)
+    words = _Words(tokenizer, kept)
 
     def encode(text: str) -> bytes:
         first, *rest = text.split(" ")
