@@ -42,7 +42,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
     limit_batches(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json")))
+    return packing.pack(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), kept_words=150_000))
 
 
 STAGES = [
