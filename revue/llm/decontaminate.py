@@ -5,10 +5,15 @@ words as a window has.  Every suffix of every benchmark item is looked up
 there by binary search, which gives all places of its window; windows that
 follow one another in both texts are joined into one verbatim match.  Documents
 never leave their task, so copies and frequent passages cost no shuffle.
+
+The benchmark is prepared by tasks too, in files of bounded size in the shared
+folder.  A search holds one of them at a time, and the driver only their names.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revue.llm.shared import new_folder, open_folder
 from revue.llm.words import ALPHANUMERIC, text_slices, word_hashes
 
 WINDOW = 10
-#: Benchmark words looked up in one pass over the corpus; a larger benchmark takes more passes.
-PASS_WORDS = 2_000_000
+#: Benchmark words in one file, about 110 bytes each; a single longer item has a file of its own.
+BLOCK_WORDS = 500_000
+#: Bytes of documents that each file is searched for at a time where there are several.
+GROUP_BYTES = 32 << 20
 
 _MATCH = pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("item_start", pa.int64()), ("length", pa.int64())])
 _MATCHES = "array<struct<item_id: string, start: long, item_start: long, length: long>>"
@@ -41,22 +49,37 @@ class _Suffixes:
             rows.append(np.stack([*own, np.full(len(starts), size, np.uint64)], axis=1))
         table, window = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
         self.words, self.depth = table[:, :WINDOW], table[:, WINDOW].astype(np.int64)
-        #: per item the numbers of its windows in order, and per window the items that hold it with its first place there
-        self.windows = [w.tolist() for w in np.split(window.reshape(-1), np.cumsum([len(r) for r in rows[1:-1]]))] if items else []
-        self.holders: list[dict[int, int]] = [{} for _ in range(len(table))]
-        for item, windows in enumerate(self.windows):
-            for start, w in enumerate(windows):
-                self.holders[w].setdefault(item, start)
+        #: numbers of the windows of all items in order, and where each item's begin
+        self.windows = window.reshape(-1).astype(np.int32)
+        self.first = np.cumsum([len(r) for r in rows])
+        # for each window the items that hold it, with its first place there
+        item = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(self.first))
+        order = np.argsort(self.windows, kind="stable")
+        window, item = self.windows[order], item[order]
+        fresh = np.concatenate(([True], (window[1:] != window[:-1]) | (item[1:] != item[:-1])))
+        self.holders, self.places = item[fresh], (order - self.first[item])[fresh]
+        self.held = np.searchsorted(window[fresh], np.arange(len(table) + 1))
         # suffixes of the corpus that start with none of these words pairs can't match
+        self.shift = np.uint64(64 - max(20, (16 * len(table)).bit_length()))
         pair = self.words[:, 0] + np.where(self.depth > 1, self.words[:, 1] * np.uint64(3), np.uint64(0))
-        self.pairs = np.zeros(1 << 20, bool)
-        self.pairs[pair >> np.uint64(44)] = True
+        self.pairs = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.pairs[pair >> self.shift] = True
         self.single = bool((self.depth == 1).any())
 
+    def items_with(self, window: int) -> list[tuple[int, int]]:
+        """(item, first place there) of each item that holds the window."""
+        own = slice(self.held[window], self.held[window + 1])
+        return list(zip(self.holders[own].tolist(), self.places[own].tolist()))
+
+    def follows(self, item: int, place: int, window: int) -> bool:
+        """Whether the item has this window right after ``place``."""
+        at = self.first[item] + place + 1
+        return at < self.first[item + 1] and self.windows[at] == window
+
     def candidates(self, words: np.ndarray) -> np.ndarray:
         after = np.append(words[1:], np.uint64(0))[: len(words)]
-        keep = self.pairs[(words + after * np.uint64(3)) >> np.uint64(44)]
-        return np.flatnonzero(keep | self.pairs[words >> np.uint64(44)] if self.single else keep)
+        keep = self.pairs[(words + after * np.uint64(3)) >> self.shift]
+        return np.flatnonzero(keep | self.pairs[words >> self.shift] if self.single else keep)
 
     def _before(self, table: np.ndarray, at: np.ndarray, equal: bool) -> np.ndarray:
         """Whether the corpus suffixes ``at`` sort before the items' windows, or match them if ``equal``."""
@@ -99,13 +122,14 @@ def _runs(suffixes: _Suffixes, words: np.ndarray, first: np.ndarray) -> Iterator
     order = np.argsort(places, kind="stable")
     places, windows = places[order], windows[order]
     docs = np.searchsorted(first, places, "right") - 1
+    holders = {w: suffixes.items_with(w) for w in found.tolist()}
     # [document, item, first place, last place, item's place there, end] of the match that each item is in
     open_: dict[int, list[int]] = {}
     for d, p, w in zip(docs.tolist(), places.tolist(), windows.tolist()):
         end = p + int(suffixes.depth[w])
-        for item, start in suffixes.holders[w].items():
-            match, own = open_.get(item), suffixes.windows[item]
-            if match and match[0] == d and match[3] == p - 1 and match[4] + 1 < len(own) and own[match[4] + 1] == w:
+        for item, start in holders[w]:
+            match = open_.get(item)
+            if match and match[0] == d and match[3] == p - 1 and suffixes.follows(item, match[4], w):
                 match[3:] = p, match[4] + 1, end
                 continue
             if match:
@@ -120,35 +144,80 @@ def _match(suffixes: _Suffixes, match: list[int], first: np.ndarray) -> dict:
     return {"item_id": suffixes.names[item], "start": begin - int(first[d]), "item_start": place - (last - begin), "length": end - begin}
 
 
-def _search(suffixes: _Suffixes, text_column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_blocks(folder: str, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the items of a partition to files of about ``block_words`` words, and return their names."""
+    files, root = open_folder(folder)
+    files.create_dir(root, recursive=True)
+
+    def write(items):
+        name = uuid.uuid4().hex
+        with files.open_output_stream(f"{root}/{name}") as out:
+            out.write(pickle.dumps(_Suffixes(items), protocol=5))
+        return pa.record_batch({"name": [name]})
+
+    block, count = [], 0
     for batch in batches:
-        counts, matches = [], []
-        for _, data, offsets in text_slices(batch.column(text_column)):
+        names = batch.column(0).to_pylist()
+        for at, data, offsets in text_slices(batch.column(1)):
             words, first = word_hashes(data, offsets, ALPHANUMERIC)
-            found = [[] for _ in range(len(first) - 1)]
-            for d, match in _runs(suffixes, words, first):
-                found[d].append(match)
-            counts += np.diff(first).tolist()
-            matches += found
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(counts, pa.int64()), pa.array(matches, pa.list_(_MATCH))],
-            [*batch.schema.names, "n_words", "matches"],
-        )
-
-
-def _passes(items: DataFrame) -> Iterator[_Suffixes]:
-    """The benchmark in blocks of bounded size, read one partition at a time."""
-    block, words = [], 0
-    for row in items.select(F.col("item_id").cast("string").alias("id"), "text").toLocalIterator():
-        for _, data, offsets in text_slices(pa.array([row["text"]], pa.string())):
-            found, _ = word_hashes(data, offsets, ALPHANUMERIC)
-        block.append((row["id"], found))
-        words += len(found)
-        if words >= PASS_WORDS:
-            yield _Suffixes(block)
-            block, words = [], 0
+            for k in np.flatnonzero(np.diff(first)).tolist():
+                block.append((names[at + k], words[first[k] : first[k + 1]]))
+                count += len(block[-1][1])
+                if count >= block_words:
+                    yield write(block)
+                    block, count = [], 0
     if block:
-        yield _Suffixes(block)
+        yield write(block)
+
+
+def _prepare(items: DataFrame, folder: str) -> list[str]:
+    """Names of the files that hold the benchmark, one for each BLOCK_WORDS words or so."""
+    items = items.select(F.col("item_id").cast("string"), "text")
+    # a word and the space after it take six bytes or so
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = items.repartition(1 + size // (6 * BLOCK_WORDS))
+    return [r["name"] for r in items.mapInArrow(partial(_write_blocks, folder, BLOCK_WORDS), "name string").collect()]
+
+
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches that follow one another, together at least ``size`` bytes."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def _search(folder: str, names: list[str], text_column: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_folder(folder)
+
+    def load(name: str) -> _Suffixes:
+        with files.open_input_stream(f"{root}/{name}") as file:
+            return pickle.loads(file.read())
+
+    only = load(names[0]) if len(names) == 1 else None
+    for group in _groups(batches, 0 if only else GROUP_BYTES):
+        slices = [word_hashes(d, o, ALPHANUMERIC) for batch in group for _, d, o in text_slices(batch.column(text_column))]
+        counts = [n for _, first in slices for n in np.diff(first).tolist()]
+        matches = [[] for _ in counts]
+        for name in names:
+            suffixes, row = only or load(name), 0
+            for words, first in slices:
+                for d, match in _runs(suffixes, words, first):
+                    matches[row + d].append(match)
+                row += len(first) - 1
+        row = 0
+        for batch in group:
+            own = slice(row, row + len(batch))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(counts[own], pa.int64()), pa.array(matches[own], pa.list_(_MATCH))],
+                [*batch.schema.names, "n_words", "matches"],
+            )
+            row += len(batch)
 
 
 def hit_words(matches: Column) -> Column:
@@ -179,16 +248,9 @@ def find_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_words", "matches")
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    blocks, found = list(_passes(items)) or [_Suffixes([])], docs
-    for k, block in enumerate(blocks):
-        before = f", _matches {_MATCHES}" if k else ""
-        if k:
-            found = found.drop("n_words").withColumnRenamed("matches", "_matches")
-        search = partial(_search, block, docs.columns.index("text"))
-        found = found.mapInArrow(search, f"{types}{before}, n_words long, matches {_MATCHES}")
-        if k:
-            found = found.withColumn("matches", F.concat("_matches", "matches")).drop("_matches")
-    return found
+    folder = new_folder(docs.sparkSession, "benchmark")
+    search = partial(_search, folder, _prepare(items, folder), docs.columns.index("text"))
+    return docs.mapInArrow(search, f"{types}, n_words long, matches {_MATCHES}")
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+import pickle
 import re
 
 from pyspark.sql import functions as F
 
 from revue.llm import decontaminate
 from revue.llm.decontaminate import clean_documents, find_matches, hit_words
+from revue.llm.shared import new_folder, open_folder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -51,8 +53,22 @@ def test_hits_equal_a_plain_search(spark, monkeypatch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string").repartition(3)
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert got(docs, items) == plain(DOCS, ITEMS)
-    monkeypatch.setattr(decontaminate, "PASS_WORDS", 15)
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 15)
     assert got(docs, items) == plain(DOCS, ITEMS)
+    monkeypatch.setattr(decontaminate, "GROUP_BYTES", 100)
+    assert got(docs, items) == plain(DOCS, ITEMS)
+
+
+def test_the_benchmark_is_kept_in_files_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 50)
+    # made-up items of ten words each
+    items = spark.createDataFrame([(k, " ".join(f"w{k}x{j}" for j in range(10))) for k in range(40)], "item_id long, text string")
+    folder = new_folder(spark, "benchmark-test")
+    names = decontaminate._prepare(items, folder)
+    files, root = open_folder(folder)
+    blocks = [pickle.loads(files.open_input_stream(f"{root}/{name}").read()) for name in names]
+    assert len(names) >= 8 and max(len(b.names) for b in blocks) <= 5
+    assert sorted(int(name) for b in blocks for name in b.names) == list(range(40))
 
 
 def test_hits_of_a_real_table(spark, sf):
