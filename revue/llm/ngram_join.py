@@ -7,10 +7,10 @@ of the first few shingles of each in any fixed order, so a document enters
 the regions of those few and no others.  Regions that meet around the same
 document merge into its cell.  Shingles held by many documents come last in
 the order, which moves documents that share no more than a common passage on
-to other pivots.  A region too large for one task splits around a pivot
-document: the triangle inequality says which documents beyond the pivot's
-reach have to visit its neighbours.  Inside a region, every overlap that can
-still join two groups is counted exactly.
+to other pivots.  A region too large for one task splits around pivot documents:
+the triangle inequality says which documents beyond a pivot's reach have to
+visit its neighbours, and what no pivot reaches splits again around new ones.
+Inside a region, every overlap that can still join two groups is counted exactly.
 
 Texts with equal shingle sets are one node, so copies cost one comparison.
 """
@@ -18,13 +18,13 @@ Texts with equal shingle sets are one node, so copies cost one comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.llm.shared import free_name, split_by_keys, stored
@@ -39,6 +39,8 @@ COMMON_SHARE = 0.001
 COMMON_LEAST = 50
 #: Shingles that one task compares at a time.
 REGION_SHINGLES = 4_000_000
+#: Documents that a larger region splits around at a time.
+PIVOTS = 4
 
 #: Classes that shingles are counted in, and the largest set for which a class fits one byte.
 CLASSES = 512
@@ -50,7 +52,9 @@ _NODE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.in
 _COMMON = pa.schema([("shingle", pa.int64()), ("documents", pa.int64()), ("cell", pa.int64())])
 _PIVOT = pa.schema([("pivot", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("common", pa.bool_())])
 _MEMBER = pa.schema([("region", pa.int64()), ("node", pa.int64())])
-_REACH = pa.schema([("region", pa.int64()), ("node", pa.int64()), ("percent", pa.float64())])
+_PLACE = pa.schema(
+    [(n, pa.int64()) for n in ("region", "node", "key", "n_shingles", "total", "pivot")] + [("visits", pa.list_(pa.int64()))]
+)
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -169,14 +173,31 @@ def _similar(shared: np.ndarray, n: int, sizes: np.ndarray) -> np.ndarray:
     return (shared > 0) & (100 * shared >= PERCENT * (n + sizes - shared))
 
 
-def _reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similarity, in percent, of each member to its region's pivot document."""
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each member the first pivot document it is similar to, and the earlier ones whose neighbours it may match.
+
+    Rows are a member's first five columns of the result, its text, and its region's pivots and their texts.
+    """
+    region, pivots = None, []
     for batch in batches:
-        out = []
-        for s, p in zip(shingle_sets(batch.column(2), WORDS), shingle_sets(batch.column(3), WORDS)):
-            both = len(np.intersect1d(s, p, assume_unique=True))
-            out.append(100 * both / (len(s) + len(p) - both))
-        yield _batch(_REACH, batch.column(0), batch.column(1), out)
+        homes, visits = [], []
+        for k, s in enumerate(shingle_sets(batch.column(5), WORDS)):
+            if batch.column(0)[k].as_py() != region:
+                region = batch.column(0)[k].as_py()
+                pivots = list(zip(batch.column(6)[k].as_py(), shingle_sets(batch.column(7)[k].values, WORDS)))
+            home, near = None, []
+            for pivot, p in pivots:
+                both = len(np.intersect1d(s, p, assume_unique=True))
+                either = len(s) + len(p) - both
+                if 100 * both >= PERCENT * either:
+                    home = pivot
+                    break
+                # at most twice the threshold's distance away
+                if 100 * both >= (2 * PERCENT - 100) * either:
+                    near.append(pivot)
+            homes.append(home)
+            visits.append(near)
+        yield _batch(_PLACE, *batch.columns[:5], homes, visits)
 
 
 def join_region(nodes: np.ndarray, sets: list[np.ndarray], joined: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -285,52 +306,56 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ddl(schema: pa.Schema) -> str:
-    names = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double", pa.binary(): "binary"}
+    names = {pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary", pa.list_(pa.int64()): "array<long>"}
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
-def _split_large(members: DataFrame, texts: DataFrame, region_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """(rows with the part of the region that they are compared in, links to pivots) for regions over the limit.
+def _parts(rows: DataFrame, copies: Column, first: Column, second: Column, *name: Column) -> DataFrame:
+    """``rows`` once for each ``k`` below ``copies``, in the part that ``name``, ``first`` and ``second`` tell."""
+    rows = rows.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    return rows.select("region", F.xxhash64(*name, first, second).alias("part"), "node", "key", "joined")
+
 
-    Members similar to the pivot are one group and are never compared with
-    each other, so each stays in one part.  The others meet every part of
-    the group within their reach, and one another in a grid of parts.
+def split_around_pivots(members: DataFrame, texts: DataFrame, region_shingles: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows with the part they are compared in, links to pivots, members that split again) for regions over the limit.
+
+    Members similar to a pivot are one group and are never compared with
+    each other, so each stays in one part; members that the triangle
+    inequality lets match one of them visit every part.  The rest, out of all
+    pivots' reach, is a region of its own.  It splits again as long as the
+    pivots took an eighth of it; where they tell nothing apart, its parts meet in a grid.
     """
-    own = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
-    pivots = members.groupBy("region").agg(F.min_by("key", "node").alias("key"), F.min("node").alias("pivot_node"))
-    pivots = pivots.join(texts, "key").select("region", "pivot_node", F.col("text").alias("pivot_text"))
-    reach = stored(
-        members.join(texts, "key").join(pivots, "region")
-        .select("region", "node", "text", "pivot_text").mapInArrow(_reach, _ddl(_REACH)),
-        "ngram-reach",
-    )
-    placed = members.join(reach, ["region", "node"]).withColumn("joined", F.col("percent") >= PERCENT)
-    # distance to the pivot of at most twice the threshold: such a document may match one of the group
-    near = ~F.col("joined") & (100 - F.col("percent") <= 2 * (100 - PERCENT) + 1e-6)
-    parts = placed.groupBy("region").agg(
-        F.ceil(F.sum(F.when(F.col("joined"), F.col("n_shingles"))) / region_shingles).cast("int").alias("homes"),
-        F.ceil(F.sum(F.when(near, F.col("n_shingles"))) / region_shingles).cast("int").alias("visits"),
-        F.ceil(F.sum(F.when(~F.col("joined"), F.col("n_shingles"))) / region_shingles).cast("int").alias("others"),
+    least = Window.partitionBy("region").orderBy("node")
+    pivots = members.withColumn("rank", F.row_number().over(least)).where(F.col("rank") <= PIVOTS).select("region", "node", "key")
+    pivots = pivots.join(texts, "key").groupBy("region").agg(F.sort_array(F.collect_set(F.struct("node", "text"))).alias("pivots"))
+    described = members.join(texts, "key").join(pivots, "region").select(
+        "region", "node", "key", "n_shingles", "total", "text", F.col("pivots.node").alias("pivots"), F.col("pivots.text").alias("texts")
     )
-    placed = placed.join(parts, "region").withColumn("own", own)
-    none = F.array().cast("array<string>")
+    placed = stored(described.mapInArrow(_place, _ddl(_PLACE)).distinct(), "ngram-places")
 
-    def upto(n):
-        return F.when(F.coalesce(n, F.lit(0)) > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    at = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
+    own = placed.where("pivot is not null").withColumn("joined", F.lit(True))
+    guests = placed.withColumn("pivot", F.explode("visits")).withColumn("joined", F.lit(False))
 
-    def cell(kind, a, b):
-        return F.concat_ws("-", F.lit(kind), a.cast("string"), b.cast("string"))
+    def tasks(rows, name):
+        return rows.groupBy("region", "pivot").agg(F.ceil(F.sum("n_shingles") / region_shingles).alias(name))
 
-    home, visit, other = (F.pmod("own", F.greatest(F.coalesce(c, F.lit(1)), F.lit(1))) for c in ("homes", "visits", "others"))
-    cells = F.when(F.col("joined"), F.transform(upto(F.col("visits")), lambda k: cell("group", home, k))).otherwise(
-        F.concat(
-            F.when(near, F.transform(upto(F.col("homes")), lambda k: cell("group", k, visit))).otherwise(none),
-            F.transform(upto(F.col("others")), lambda k: cell("rest", F.least(k, other), F.greatest(k, other))),
-        )
+    # a group that nobody visits needs no comparison
+    counts = tasks(own, "homes").join(tasks(guests, "guests"), ["region", "pivot"])
+    own, guests = own.join(counts, ["region", "pivot"]), guests.join(counts, ["region", "pivot"])
+    home, visit = F.pmod(at, "homes"), F.pmod(at, "guests")
+    rows = _parts(own, F.col("guests"), home, F.col("k"), F.col("pivot")).union(
+        _parts(guests, F.col("homes"), F.col("k"), visit, F.col("pivot"))
     )
-    rows = placed.withColumn("part", F.explode(cells)).withColumn("part", F.xxhash64("part"))
-    found = placed.where("joined").join(pivots.select("region", "pivot_node"), "region").where("node <> pivot_node")
-    return rows.select("region", "part", "node", "key", "joined"), found.select(F.col("pivot_node").alias("a"), F.col("node").alias("b"))
+
+    rest = placed.where("pivot is null").select("region", "node", "key", "n_shingles", F.col("total").alias("before"))
+    rest = rest.join(rest.groupBy("region").agg(F.sum("n_shingles").alias("total")), "region")
+    again = (F.col("total") > region_shingles) & (8 * F.col("total") <= 7 * F.col("before"))
+    parts = F.ceil(F.col("total") / region_shingles)
+    mine = F.pmod(at, parts)
+    grid = _parts(rest.where(~again).withColumn("joined", F.lit(False)), parts, F.least(mine, "k"), F.greatest(mine, "k"))
+    links = placed.where("pivot <> node").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    return rows.union(grid), links, rest.where(again).drop("before")
 
 
 def row_key(id_column: str, text_column: str) -> Column:
@@ -378,16 +403,19 @@ def _rooted(docs: DataFrame, id_column: str, text_column: str, region_shingles:
     # copies without an id share a key, so one of them is enough
     named, unnamed = (texts.where(c).select("key", "text") for c in ("id is not null", "id is null"))
     texts = named.union(unnamed.distinct())
-    links = None
-    large = members.where(F.col("total") > region_shingles).drop("n", "total")
+    links = []
+    large = members.where(F.col("total") > region_shingles).drop("n")
     if not large.isEmpty():
-        parts, links = _split_large(large, texts, region_shingles)
-        rows = rows.union(parts)
+        large_texts = stored(split_by_keys(texts, "key", large.select("key"))[0], "ngram-large")
+        while not large.isEmpty():
+            parts, found, large = split_around_pivots(large, large_texts, region_shingles)
+            rows = rows.union(parts)
+            links.append(found)
     # most texts are in no region and need not travel; both sides grow with the corpus, so neither is broadcast
     texts, _ = split_by_keys(texts, "key", members.select("key"))
     rows = rows.join(texts.hint("merge"), "key").select("region", "part", "node", "joined", "text")
     joined = rows.repartition("region", "part").sortWithinPartitions("region", "part").mapInArrow(_join_regions, _ddl(_LINK))
-    links = joined if links is None else joined.union(links)
+    links = reduce(DataFrame.union, links, joined)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("via"))
     ends = stored(ends.distinct(), "ngram-links")

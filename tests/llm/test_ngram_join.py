@@ -1,10 +1,13 @@
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from revue.llm import ngram_join
 from revue.llm.ngram_join import similar_groups
+from revue.llm.words import shingle_sets
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,6 +58,38 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, region_shing
     assert got == plain_groups(rows)
 
 
+def test_large_regions_split_again_around_new_pivots(spark, monkeypatch):
+    # made-up near copies of twelve texts that share one passage, which puts them all into one region
+    rounds, split = [], ngram_join.split_around_pivots
+    monkeypatch.setattr(ngram_join, "split_around_pivots", lambda *given: rounds.append(split(*given)) or rounds[-1])
+    shared = [f"s{k}" for k in range(12)]
+    families = [shared + [f"f{f}w{k}" for k in range(60)] for f in range(12)]
+    # every other family keeps together, the texts of the rest are near each other but too far for a link
+    rows = [
+        ((10 * f + c) * 37 % 1013, edited(words, {71 - c, 12 + 6 * c} if f % 2 else {71 - c}))
+        for f, words in enumerate(families) for c in range(8)
+    ]
+    members = spark.createDataFrame([(1, i, i, 68, 68 * len(rows)) for i, _ in rows], "region long, node long, key long, n_shingles long, total long")
+    texts = spark.createDataFrame(rows, "key long, text string")
+    links, parts = [], []
+    while not members.isEmpty():
+        found = ngram_join.split_around_pivots(members, texts, 700)
+        parts += found[0].join(texts, "key").collect()
+        links += [tuple(r) for r in found[1].collect()]
+        members = found[2]
+    assert len(rounds) > 1
+    for part in {(r.region, r.part) for r in parts}:
+        inside = sorted({(r.node, r.joined, r.text) for r in parts if (r.region, r.part) == part})
+        nodes, joined, found = zip(*inside)
+        sets = list(shingle_sets(pa.array(found), 5))
+        links += ngram_join.join_region(np.array(nodes), sets, np.array(joined))
+    group = {i: i for i, _ in rows}
+    for a, b in links:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = {k: new if v == old else v for k, v in group.items()}
+    assert group == {i: g for i, (_, g) in plain_groups(rows).items()}
+
+
 def test_groups_of_a_real_table(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
