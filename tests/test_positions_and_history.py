@@ -114,3 +114,11 @@ def test_second_restart_takes_nothing(spark, sf):
 def test_prepared_sample_is_the_start_of_the_full_set(spark, sf):
     full = dataset.prepared_dataset(spark, sf).orderBy("row_no").limit(200).collect()
     assert sorted(dataset.prepare_sample(spark, sf, 200).collect()) == sorted(full)
+
+
+def test_a_restart_lets_the_scan_skip_what_was_read(spark, sf):
+    positions = read_table(spark, sf, "stream_positions")
+    resumed = stream_jobs.resume_filter(read_table(spark, sf, "stream_records"), positions)
+    plan = resumed._jdf.queryExecution().executedPlan().toString()
+    # a condition reaches the scan only if all its parts can
+    assert "PushedFilters: [Or(" in plan and "Join" not in plan
