@@ -119,22 +119,6 @@ def infer_column_types(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFr
     return df.select(*out)
 
 
-def read_zipped_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """CSV members of every ``.zip`` archive under ``path``, all cells as text.
-
-    Archives cannot be split, so each archive is read whole by one task
-    (``binaryFile`` gives one row per archive) and parsed with pandas in
-    that task; many archives read in parallel.  ``columns`` names the
-    expected header; a member lacking one of them gives NULL there, and
-    every row keeps its archive path, member name and line ordinal so that
-    file order can be rebuilt.
-    """
-    from revue.sources.zipped import archive_rows, zipped_schema
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
-    return files.mapInPandas(lambda batches: archive_rows(batches, columns), zipped_schema(columns))
-
-
 def stream_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """New ``.csv`` files of a folder as a stream of text rows with their file path.
 

@@ -120,21 +120,11 @@ def test_csv_header_checks(spark):
         normalize_column_names(read_csv(spark, clash))
 
 
-def test_zipped_csv_and_folder_load(spark):
-    import zipfile
-
+def test_folder_load(spark):
     from revue.plans.backfill import load_csv_folder
     from revue.sinks.relational import RelationalTable
-    from revue.sources.csv_files import read_zipped_csv
 
-    root = run_folder(spark, "zip-fixture")
-    os.makedirs(os.path.join(root, "zips"))
-    with zipfile.ZipFile(os.path.join(root, "zips", "reviews.zip"), "w") as z:
-        z.writestr("reviews.csv", CSV)
-    header = CSV.splitlines()[0].split(",")
-    rows = read_zipped_csv(spark, os.path.join(root, "zips"), header).orderBy("line_no").collect()
-    assert [r.line_no for r in rows] == [1, 2]
-    assert rows[1]["reviews.text"] == "Line one\nline two" and rows[1]["reviews.doRecommend"] is None
+    root = run_folder(spark, "folder-load")
     write(os.path.join(root, "landing"), "a.csv", CSV)
     table = RelationalTable(spark, os.path.join(root, "relational"))
     assert load_csv_folder(spark, os.path.join(root, "landing"), table, "run-1") == 2
