@@ -42,8 +42,10 @@ REGION_SHINGLES = 4_000_000
 #: Documents that a larger region splits around at a time.
 PIVOTS = 4
 
-#: Classes that shingles are counted in, and the largest set for which a class fits one byte.
+#: Least number of classes that shingles are counted in, the shingles that a class holds on average before a set
+#: gets twice as many, and the largest set that is counted.
 CLASSES = 512
+CLASS_SHINGLES = 4
 COUNTED_SHINGLES = 50_000
 #: Members up to which a region is thinned out by those counts before texts are fetched.
 THINNED_MEMBERS = 5_000
@@ -82,6 +84,21 @@ def _prefix(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.nd
     return rare, shingles[held][: count - len(rare)]
 
 
+def count_classes(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each class; a set too large to count has the most in all of them.
+
+    Long texts need more classes, or any two of them would look alike.
+    """
+    n = min(len(shingles), COUNTED_SHINGLES)
+    width = CLASSES << max(0, (n - 1) // (CLASS_SHINGLES * CLASSES)).bit_length()
+    if len(shingles) <= COUNTED_SHINGLES:
+        counts = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
+        # two classes still fit one byte together
+        if counts.max(initial=0) < 128:
+            return counts.astype(np.uint8)
+    return np.full(width, 255, np.uint8)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # most counts are 0 or 1, and they travel with every member of every region
     packer = zstandard.ZstdCompressor(level=1)
@@ -90,9 +107,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in shingle_sets(batch.column(2), WORDS):
             sizes.append(len(s))
             nodes.append(_node(s) if len(s) else None)
-            few = len(s) <= COUNTED_SHINGLES
-            counts = np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) if few else None
-            classes.append(packer.compress(counts.astype(np.uint8).tobytes()) if few and counts.max() < 256 else None)
+            classes.append(packer.compress(count_classes(s).tobytes()))
         yield _batch(_NODE, batch.column(0), batch.column(1), sizes, nodes, classes)
 
 
@@ -269,34 +284,47 @@ def _join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _batch(_LINK, *zip(*found))
 
 
-def can_match(sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Which sets of a region have another one that they may be similar to.
+def possible_groups(sizes: np.ndarray, classes: list[np.ndarray]) -> np.ndarray:
+    """A number for each set of a region, equal for all that a chain of possibly similar sets connects.
 
     ``sizes`` ascend.  Two sets share at most the sum, over all classes, of
     the smaller count: their distance to fixed pivot sets bounds their own.
     """
-    kept = np.zeros(len(sizes), bool)
-    for k, n in enumerate(sizes.tolist()):
-        end = np.searchsorted(sizes, 100 * n // PERCENT, "right")
-        if end > k + 1:
-            most = np.minimum(classes[k], classes[k + 1 : end]).sum(axis=1, dtype=np.int32)
-            near = _similar(most, n, sizes[k + 1 : end])
-            kept[k + 1 : end] |= near
-            kept[k] |= near.any()
-    return kept
+    group = np.arange(len(sizes))
+    widths = np.array([len(c) for c in classes])
+    for width in np.unique(widths).tolist():
+        start, stop = np.searchsorted(widths, width), np.searchsorted(widths, width, "right")
+        last = np.searchsorted(sizes, 100 * sizes[stop - 1] // PERCENT, "right")
+        # larger sets have up to twice as many classes, which fold into these
+        folded = [c.reshape(-1, width).sum(axis=0, dtype=np.uint16) for c in classes[start:last]]
+        table = np.minimum(folded, 255).astype(np.uint8)
+        for k in range(start, stop):
+            n = int(sizes[k])
+            end = np.searchsorted(sizes, 100 * n // PERCENT, "right")
+            if end > k + 1:
+                most = np.minimum(table[k - start], table[k + 1 - start : end - start]).sum(axis=1, dtype=np.int32)
+                met = np.unique(group[k + 1 : end][_similar(most, n, sizes[k + 1 : end])])
+                met = met[met != group[k]]
+                if len(met):
+                    group[np.isin(group, met)] = group[k]
+    return group
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (region, n_shingles): members that may match another one."""
+    """Rows sorted by (region, n_shingles): members that may match another one, in regions named by their least node.
+
+    The same near copies meet in many regions; under one name they count once.
+    """
     unpack = zstandard.ZstdDecompressor().decompress
     waiting, count = [], 0
     for rows in _groups(batches, ("region",)):
-        classes = rows["classes"].to_pylist()
-        if len(rows) > 1 and None not in classes:
-            table = np.frombuffer(b"".join(map(unpack, classes)), np.uint8).reshape(-1, CLASSES)
-            rows = rows.filter(pa.array(can_match(rows["n_shingles"].to_numpy(), table)))
         if len(rows) > 1:
-            waiting.append(rows.drop_columns(["classes"]))
+            classes = [np.frombuffer(unpack(c), np.uint8) for c in rows["classes"].to_pylist()]
+            _, group, members = np.unique(possible_groups(rows["n_shingles"].to_numpy(), classes), return_inverse=True, return_counts=True)
+            least = np.full(len(members), np.iinfo(np.int64).max)
+            np.minimum.at(least, group, rows["node"].to_numpy())
+            rows = rows.drop_columns(["classes"]).set_column(0, "region", pa.array(least[group])).filter(pa.array(members[group] > 1))
+            waiting.append(rows)
             count += len(rows)
         if count >= 10_000:
             yield from pa.concat_tables(waiting).combine_chunks().to_batches()
@@ -394,7 +422,7 @@ def _rooted(docs: DataFrame, id_column: str, text_column: str, region_shingles:
     few = few.repartition("region").sortWithinPartitions("region", "n_shingles")
     few = few.mapInArrow(_thin_out, "region long, node long, key long, n_shingles long")
     many = cells.where(F.col("n") > THINNED_MEMBERS).select("region", "node", "key", "n_shingles")
-    members = stored(few.union(many), "ngram-members")
+    members = stored(few.union(many).distinct(), "ngram-members")
     sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     members = members.join(sizes, "region")
 
