@@ -118,3 +118,14 @@ def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
         groups = similar_groups(docs, region_shingles=region_shingles).collect()
         found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in groups)
         assert found == [(0, 0, 0), (0, 4, 0), (0, 4, 0), (0, 76, 1), (1, 76, 1), (5, 5, 5), (5, 76, 1), (5, 76, 5), (7, 76, 5)]
+
+
+def test_long_texts_meet_only_where_they_can_be_similar():
+    # made-up shingles: two unrelated long texts, near copies of both, and a text too large to count
+    rng = np.random.default_rng(3)
+    first, second = (np.unique(rng.integers(0, 1 << 63, n, np.uint64)) for n in (8_100, 8_300))
+    huge = np.arange(ngram_join.COUNTED_SHINGLES + 1, dtype=np.uint64)
+    sets = sorted([first, first[400:], second, second[400:], huge], key=len)
+    group = ngram_join.possible_groups(np.array([len(s) for s in sets]), [ngram_join.count_classes(s) for s in sets])
+    together = {(len(a), len(b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and group[i] == group[j]}
+    assert together == {(7_700, 8_100), (7_900, 8_300)}
