@@ -8,6 +8,10 @@ which happens with probability ``1 - (1 - s**rows)**bands`` for Jaccard
 similarity ``s`` (above 0.9996 for s = 0.8 with the defaults).  Every
 candidate's Jaccard index is then computed exactly from the two sets, so
 no reported pair is below the threshold.
+
+Every joined side grows with the texts, so all joins are sort-merge joins:
+Spark's estimate of a checkpoint's size is far too low, and a broadcast
+would pass it through the driver.
 """
 
 from __future__ import annotations
@@ -65,13 +69,13 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     signed = sets
     a = keys.select(F.col("set_id").alias("a"), "band", "bucket")
     b = keys.select(F.col("set_id").alias("b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+    candidates = a.join(b.hint("merge"), ["band", "bucket"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
     sa = signed.select(F.col("set_id").alias("a"), F.col("sh").alias("sh_a"))
     sb = signed.select(F.col("set_id").alias("b"), F.col("sh").alias("sh_b"))
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     union = F.size(F.array_union("sh_a", "sh_b"))
     similar = (
-        candidates.join(sa, "a").join(sb, "b")
+        candidates.join(sa.hint("merge"), "a").join(sb.hint("merge"), "b")
         .select("a", "b", (inter / union).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
@@ -79,7 +83,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     set_pairs = similar.unionByName(same)
     ma = members.select(F.col("set_id").alias("a"), F.col("id").alias("id_a"), F.col("reviewId").alias("review_a"))
     mb = members.select(F.col("set_id").alias("b"), F.col("id").alias("id_b"), F.col("reviewId").alias("review_b"))
-    pairs = set_pairs.join(ma, "a").join(mb, "b")
+    pairs = set_pairs.join(ma.hint("merge"), "a").join(mb.hint("merge"), "b")
     first = F.struct("id_a", "review_a") < F.struct("id_b", "review_b")
     ordered = pairs.select(
         F.when(first, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
