@@ -1,6 +1,34 @@
 """What jobs read again and shuffle: neither whole payloads nor anything that passes the driver."""
 
+import json
+from datetime import datetime
+
+import pytest
+
 from revue.operators.similarity import near_duplicate_pairs
+from revue.plans.stream_health import redelivery_report
+from revue.session import run_folder
+
+
+@pytest.fixture(scope="module")
+def folder(spark):
+    """Made-up reviews: the first is delivered twice, sent again under a new number, and then edited."""
+    def record(seq, review, text, rating):
+        value = {"id": "p", "reviews.id": str(review), "reviews.text": text, "reviews.rating": rating, "reviews.doRecommend": str(rating > 3)}
+        return seq, "s", "p", datetime(2026, 1, 1, 0, seq), bytearray(json.dumps(value).encode())
+
+    rows = [record(k, k, "good" if k % 2 else "bad", 5 if k % 2 else 1) for k in range(1, 30)]
+    rows += [rows[0], record(40, 1, "good", 5), record(41, 1, "better", 5)]
+    path = run_folder(spark, "made-up-reviews")
+    spark.createDataFrame(rows, "seq long, shard string, partition_key string, arrival_ts timestamp, value binary").write.parquet(
+        f"{path}/stream_records.parquet")
+    return path
+
+
+def test_redelivery_report_reads_payloads_once(spark, folder):
+    report = redelivery_report(spark, folder)
+    assert [tuple(r) for r in report.collect()] == [("s", 32, 31, 1, 1, 1)]
+    assert not [f for f in report.inputFiles() if "stream_records" in f]
 
 
 def test_near_duplicates_are_joined_without_broadcasts(spark, capsys):
