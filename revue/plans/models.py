@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.plans.reports import current_reviews
+from revue.session import run_folder
 
 # Hashed vocabulary size of the word-presence features.
 FEATURES = 1 << 16
@@ -42,6 +43,22 @@ def held_out(review_id: F.Column) -> F.Column:
     return F.coalesce(review_id.endswith("0"), F.lit(False))
 
 
+def _written(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written once, so that no training pass derives the current reviews again."""
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _training_rows(rows: DataFrame) -> DataFrame:
+    """Labelled rows that are not held out, in no more partitions than tasks run at a time.
+
+    Every iteration shuffles one gradient of all features for each partition.
+    """
+    train = rows.filter(F.col("label").isNotNull() & ~held_out(F.col("reviewId")))
+    return train.select("label", "features").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _features(extra: str | None = None) -> list:
     """Tokenize ``text`` and hash word presence; ``extra`` names an array column of whole tokens to add."""
     words = "words"
@@ -76,16 +93,17 @@ def recommend_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_examples(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewRating", "reviewText", "reviewTitle"])
     label = F.when(F.col("reviewRating").between(1, 5), F.col("reviewRating").cast("double"))
     return cur.select("id", "reviewId", _text("reviewText", "reviewTitle").alias("text"), label.alias("label"))
 
 
 def rating_predictor(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted star rating (1 to 5) of each current review from its text and title."""
-    featurize = Pipeline(stages=_features()).fit(rating_examples(spark, folder))
-    rows = featurize.transform(rating_examples(spark, folder)).select("id", "reviewId", "label", "features")
-    train = rows.filter(F.col("label").isNotNull() & ~held_out(F.col("reviewId")))
+    examples = rating_examples(spark, folder)
+    featurize = Pipeline(stages=_features()).fit(examples)
+    rows = _written(featurize.transform(examples).select("id", "reviewId", "label", "features"), "rating-features")
+    train = _training_rows(rows)
     penalty = RATING_PENALTY / math.sqrt(max(train.count(), 1))
     predicted = F.lit(1.0)
     scored = rows

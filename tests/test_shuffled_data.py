@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from revue.operators.similarity import near_duplicate_pairs
+from revue.plans.models import rating_predictor
 from revue.plans.stream_health import redelivery_report
 from revue.session import run_folder
 
@@ -31,6 +32,13 @@ def test_redelivery_report_reads_payloads_once(spark, folder):
     assert not [f for f in report.inputFiles() if "stream_records" in f]
 
 
+@pytest.mark.parametrize("job", [rating_predictor])
+def test_models_derive_current_reviews_once(spark, folder, job):
+    scored = job(spark, folder)
+    assert scored.count() == 29
+    assert not [f for f in scored.inputFiles() if "stream_records" in f]
+
+
 def test_near_duplicates_are_joined_without_broadcasts(spark, capsys):
     words = [f"w{k}" for k in range(60)]
     rows = [("a", "1", " ".join(words)), ("b", "2", " ".join(words[1:])), ("c", "3", " ".join(words[::-1]))]
