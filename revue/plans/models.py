@@ -71,7 +71,7 @@ def _features(extra: str | None = None) -> list:
 
 
 def recommend_examples(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_reviews(spark, folder)
+    cur = current_reviews(spark, folder, ["reviewDoRecommend", "reviewText", "reviewTitle", "name"])
     answer = F.lower(F.regexp_replace(F.col("reviewDoRecommend"), r"(?U)^\s+|\s+$", ""))
     label = F.when(answer == "true", 1.0).when(answer == "false", 0.0)
     # The product name is one whole token as well as words, so the model can learn a per-product prior.
@@ -84,9 +84,10 @@ def recommend_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each current review recommends the product, from its text, title and product name."""
-    rows = recommend_examples(spark, folder)
-    train = rows.filter(F.col("label").isNotNull() & ~held_out(F.col("reviewId")))
-    model = Pipeline(stages=_features("name_token") + [LogisticRegression(maxIter=60, regParam=REG_PARAM)]).fit(train)
+    examples = recommend_examples(spark, folder)
+    featurize = Pipeline(stages=_features("name_token")).fit(examples)
+    rows = _written(featurize.transform(examples).select("id", "reviewId", "label", "features"), "recommend-features")
+    model = LogisticRegression(maxIter=60, regParam=REG_PARAM).fit(_training_rows(rows))
     scored = model.transform(rows)
     p = vector_to_array("probability")[1]
     return scored.select("id", "reviewId", p.alias("probability"), (p >= 0.5).cast("int").alias("predicted"))

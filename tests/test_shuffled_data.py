@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from revue.operators.similarity import near_duplicate_pairs
-from revue.plans.models import rating_predictor
+from revue.plans.models import rating_predictor, recommend_classifier
 from revue.plans.stream_health import redelivery_report
 from revue.session import run_folder
 
@@ -32,7 +32,7 @@ def test_redelivery_report_reads_payloads_once(spark, folder):
     assert not [f for f in report.inputFiles() if "stream_records" in f]
 
 
-@pytest.mark.parametrize("job", [rating_predictor])
+@pytest.mark.parametrize("job", [rating_predictor, recommend_classifier])
 def test_models_derive_current_reviews_once(spark, folder, job):
     scored = job(spark, folder)
     assert scored.count() == 29
