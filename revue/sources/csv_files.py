@@ -62,15 +62,6 @@ def read_csv(spark: SparkSession, path: str, only_csv: bool = True, multi_line:
     )
 
 
-def read_csv_groups(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Union by column name of folders whose files share a header within each folder."""
-    frames = [read_csv(spark, p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header, whitespace kept."""
     out = df.coalesce(1) if single_file else df

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revue.session import run_folder
-from revue.sources.csv_files import hadoop_path
+from revue.sources.csv_files import EMPTY_MARK, hadoop_path
 
 RANGE_BYTES = 32 << 20
 
@@ -71,23 +71,32 @@ def csv_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return records.select("file_name", "record", F.encode(text, _BYTES).cast("string").alias("text")).where("text <> ''")
 
 
-def csv_cells(records: DataFrame, names: list[str], range_limit: int = 20_000) -> tuple[DataFrame, DataFrame]:
-    """(``file_name, cells`` of each data record, ``file_name, missing, repeated`` of each file with a header).
+def _parsed_headers(records: DataFrame, range_limit: int, empty: str = ""):
+    """(``file_name, first, header`` of each file with a header, a function from a record's text to its cells).
 
-    A file's first record names its columns.  ``cells`` holds the columns
-    ``names`` in this order, whatever the file's own order: NULL where a cell
-    is empty or missing at the record's end.  Columns that the header lacks
-    or repeats are listed, and their cells are those of the first one or NULL.
+    An empty cell is NULL; one that is quoted reads as ``empty``.
     """
     first = records.groupBy("file_name").agg(F.min_by("text", "record").alias("header"), F.min("record").alias("first"))
     most = first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","), F.lit(""))))).first()[0]
     width = min(range_limit, (most or 0) + 1)
 
     def cells(text):
-        row = F.from_csv(text, ", ".join(f"c{k} string" for k in range(width)), _CELL_OPTIONS)
+        row = F.from_csv(text, ", ".join(f"c{k} string" for k in range(width)), {**_CELL_OPTIONS, "emptyValue": empty})
         return F.array(*(F.nullif(row[f"c{k}"], F.lit("")) for k in range(width)))
 
-    found = first.select("file_name", "first", cells(F.col("header")).alias("header"))
+    return first.select("file_name", "first", cells(F.col("header")).alias("header")), cells
+
+
+def csv_cells(records: DataFrame, names: list[str], range_limit: int = 20_000, empty: str = "") -> tuple[DataFrame, DataFrame]:
+    """(``file_name, cells`` of each data record, ``file_name, missing, repeated`` of each file with a header).
+
+    A file's first record names its columns.  ``cells`` holds the columns
+    ``names`` in this order, whatever the file's own order: NULL where a cell
+    is empty or missing at the record's end.  Columns that the header lacks
+    or repeats are listed, and their cells are those of the first one or NULL.
+    A quoted empty cell reads as ``empty``, and as NULL without it.
+    """
+    found, cells = _parsed_headers(records, range_limit, empty)
     wanted = F.array(*map(F.lit, names))
     files = found.select(
         "file_name",
@@ -99,3 +108,20 @@ def csv_cells(records: DataFrame, names: list[str], range_limit: int = 20_000) -
     rows = records.join(files, "file_name").where("record > first").select("file_name", "places", cells(F.col("text")).alias("row"))
     rows = rows.select("file_name", F.transform("places", lambda p: F.when(p > 0, F.get("row", p - 1))).alias("cells"))
     return rows, files.select("file_name", "missing", "repeated")
+
+
+def read_csv_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path``, each by its own header: ``file_name`` and all columns that any header names, as text.
+
+    Files with different headers are read together, so the plan is the same
+    however many headers there are.  An unquoted empty cell is NULL, and so is
+    a column that a file lacks; ``""`` is the empty string.
+    """
+    records = csv_records(read_folder(spark, path))
+    headers = _parsed_headers(records, 20_000)[0].select(F.array_join("header", ",").alias("header"), F.posexplode("header").alias("place", "name"))
+    # one row for each column name, in the order of the first header that has it
+    first = headers.where("name is not null").groupBy("name").agg(F.min(F.struct("header", "place")).alias("first"))
+    names = [r["name"] for r in first.orderBy("first").collect()]
+    rows, _ = csv_cells(records, names, empty=EMPTY_MARK)
+    cells = (F.get("cells", F.lit(k)) for k in range(len(names)))
+    return rows.select("file_name", *(F.when(c == EMPTY_MARK, F.lit("")).otherwise(c).alias(n) for c, n in zip(cells, names)))
