@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revue.functions import records as R
 from revue.functions.text import day_prefix, trimmed_or_null, utc_day
 from revue.operators.graph import connected_components
+from revue.operators.overlap import sharing_pairs
 from revue.operators.similarity import near_duplicate_pairs
 from revue.operators.records import good_records
 from revue.plans.reports import current_reviews
@@ -88,26 +89,12 @@ def reviewer_product_components(spark: SparkSession, folder: str) -> DataFrame:
 def co_reviewed_products(spark: SparkSession, folder: str, min_shared: int = 3) -> DataFrame:
     """Pairs of products sharing at least ``min_shared`` reviewers, with their Jaccard index.
 
-    Products with fewer reviewers than the threshold cannot reach it and
-    are dropped before the self-join on reviewer, and reviewers of a single
-    remaining product add no pair; the pair counts combine map-side.
+    Pairs are counted in blocks of products, so a reviewer of very many
+    products adds no row for each pair of them.
     """
-    edges = _reviewer_edges(spark, folder)
-    degree = edges.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    eligible = edges.join(degree.filter(F.col("n") >= min_shared), "id")
-    breadth = eligible.groupBy("reviewer").agg(F.count(F.lit(1)).alias("k"))
-    linking = eligible.join(breadth.filter(F.col("k") > 1), "reviewer").select("reviewer", "id", "n")
-    a = linking.select("reviewer", F.col("id").alias("id_a"), F.col("n").alias("n_a"))
-    b = linking.select("reviewer", F.col("id").alias("id_b"), F.col("n").alias("n_b"))
-    pairs = (
-        a.join(b, "reviewer")
-        .filter(F.col("id_a") < F.col("id_b"))
-        .groupBy("id_a", "id_b", "n_a", "n_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= min_shared)
-    )
+    pairs = sharing_pairs(_reviewer_edges(spark, folder), "id", "reviewer", min_shared)
     return pairs.select(
-        "id_a", "id_b", "shared",
+        F.col("a").alias("id_a"), F.col("b").alias("id_b"), "shared",
         (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("jaccard"),
     )
 
