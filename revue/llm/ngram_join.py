@@ -47,7 +47,7 @@ PIVOTS = 4
 CLASSES = 512
 CLASS_SHINGLES = 4
 COUNTED_SHINGLES = 50_000
-#: Members up to which a region is thinned out by those counts before texts are fetched.
+#: Members of a region that one task compares by those counts before texts are fetched; larger regions are divided.
 THINNED_MEMBERS = 5_000
 
 _NODE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("classes", pa.binary())])
@@ -311,19 +311,19 @@ def possible_groups(sizes: np.ndarray, classes: list[np.ndarray]) -> np.ndarray:
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (region, n_shingles): members that may match another one, in regions named by their least node.
+    """Rows sorted by (region, part, n_shingles): members that may match another one, in regions named by their least node.
 
     The same near copies meet in many regions; under one name they count once.
     """
     unpack = zstandard.ZstdDecompressor().decompress
     waiting, count = [], 0
-    for rows in _groups(batches, ("region",)):
+    for rows in _groups(batches, ("region", "part")):
         if len(rows) > 1:
             classes = [np.frombuffer(unpack(c), np.uint8) for c in rows["classes"].to_pylist()]
             _, group, members = np.unique(possible_groups(rows["n_shingles"].to_numpy(), classes), return_inverse=True, return_counts=True)
             least = np.full(len(members), np.iinfo(np.int64).max)
             np.minimum.at(least, group, rows["node"].to_numpy())
-            rows = rows.drop_columns(["classes"]).set_column(0, "region", pa.array(least[group])).filter(pa.array(members[group] > 1))
+            rows = rows.drop_columns(["part", "classes"]).set_column(0, "region", pa.array(least[group])).filter(pa.array(members[group] > 1))
             waiting.append(rows)
             count += len(rows)
         if count >= 10_000:
@@ -333,6 +333,23 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 
 
+def divided(members: DataFrame, limit: int) -> DataFrame:
+    """``members`` of regions over the limit with a ``part``; any two whose sizes can match meet in one.
+
+    Sizes are dealt into bands so wide that similar sets lie in the same or
+    in neighbouring ones, and a part holds two of these.  Where that is still over
+    the limit, slices of it meet in pairs.
+    """
+    # a little wider than the largest ratio of two similar sets' sizes, so rounding parts none
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.5 / PERCENT)))
+    banded = members.withColumn("band", F.explode(F.array(band, band - 1)))
+    slices = banded.groupBy("region", "band").agg(F.count("*").alias("n")).where("n > 1")
+    slices = slices.select("region", "band", F.when(F.col("n") > limit, F.ceil(2 * F.col("n") / limit)).otherwise(1).alias("slices"))
+    mine = F.pmod(F.xxhash64("node"), "slices")
+    rows = banded.join(slices, ["region", "band"]).withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    return rows.withColumn("part", F.xxhash64("band", F.least(mine, "k"), F.greatest(mine, "k"))).select(*members.columns, "part")
+
+
 def _ddl(schema: pa.Schema) -> str:
     names = {pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary", pa.list_(pa.int64()): "array<long>"}
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
@@ -418,11 +435,14 @@ def _rooted(docs: DataFrame, id_column: str, text_column: str, region_shingles:
     nodes = copies.agg(F.min_by(F.struct("key", "n_shingles", "classes"), "key").alias("first")).select("node", "first.*")
     cells = stored(merged.distinct(), "ngram-cells")
     cells = cells.join(cells.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").join(nodes, "node")
-    few = cells.where(F.col("n") <= THINNED_MEMBERS).select("region", "node", "key", "n_shingles", "classes")
-    few = few.repartition("region").sortWithinPartitions("region", "n_shingles")
-    few = few.mapInArrow(_thin_out, "region long, node long, key long, n_shingles long")
-    many = cells.where(F.col("n") > THINNED_MEMBERS).select("region", "node", "key", "n_shingles")
-    members = stored(few.union(many).distinct(), "ngram-members")
+    columns = ["region", "node", "key", "n_shingles", "classes"]
+    few = cells.where(F.col("n") <= THINNED_MEMBERS).select(*columns, F.lit(0).cast("long").alias("part"))
+    described_members = few.union(divided(cells.where(F.col("n") > THINNED_MEMBERS).select(*columns), THINNED_MEMBERS))
+    described_members = described_members.select("region", "part", *columns[1:]).repartition("region", "part")
+    thinned = described_members.sortWithinPartitions("region", "part", "n_shingles").mapInArrow(
+        _thin_out, "region long, node long, key long, n_shingles long"
+    )
+    members = stored(thinned.distinct(), "ngram-members")
     sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
     members = members.join(sizes, "region")
 

@@ -129,3 +129,16 @@ def test_long_texts_meet_only_where_they_can_be_similar():
     group = ngram_join.possible_groups(np.array([len(s) for s in sets]), [ngram_join.count_classes(s) for s in sets])
     together = {(len(a), len(b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and group[i] == group[j]}
     assert together == {(7_700, 8_100), (7_900, 8_300)}
+
+
+def test_texts_that_only_share_a_line_leave_large_regions(spark, monkeypatch):
+    def split(*_):
+        raise AssertionError("a region of unlike texts was compared by its texts")
+
+    monkeypatch.setattr(ngram_join, "THINNED_MEMBERS", 10)
+    monkeypatch.setattr(ngram_join, "split_around_pivots", split)
+    # made-up texts with one line in common
+    rows = [(k, "this line stands in every one of these texts " + " ".join(f"t{k}n{j}" for j in range(50 + k % 9))) for k in range(45)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, region_shingles=600).collect()}
+    assert got == plain_groups(rows)
